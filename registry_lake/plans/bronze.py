@@ -115,3 +115,14 @@ def layer_promote(spark: SparkSession, tables_dir: str, period: str | None = Non
     """
     sources = month_tables(spark, tables_dir, period, PROMOTED_TABLES)
     return promote(spark, sources, lake_dir or fresh_dir(spark, "lake"))
+
+
+LAYER_PROMOTE_SQL = """
+WITH p AS (SELECT max(period) AS p FROM tb_estabelecimento)
+SELECT 'rl_estab_complementar' AS table_name, count(*) AS row_count FROM rl_estab_complementar WHERE period = (SELECT p FROM p)
+UNION ALL SELECT 'rl_estab_serv_class', count(*) FROM rl_estab_serv_class WHERE period = (SELECT p FROM p)
+UNION ALL SELECT 'tb_tipo_unidade', count(*) FROM tb_tipo_unidade
+UNION ALL SELECT 'rl_estab_atend_prest_conv', count(*) FROM rl_estab_atend_prest_conv WHERE period = (SELECT p FROM p)
+UNION ALL SELECT 'tb_estado', count(*) FROM tb_estado
+UNION ALL SELECT 'tb_servico_especializado', count(*) FROM tb_servico_especializado
+"""

@@ -21,7 +21,7 @@ import uuid
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{6})$")
+VERSION_NAME = re.compile(r"^v(\d{6})$")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -72,7 +72,7 @@ def exists(path: str) -> bool:
 def _committed_versions(table_dir: str) -> list[int]:
     found = []
     for child in list_dir(table_dir):
-        m = _VERSION.match(child.base_name)
+        m = VERSION_NAME.match(child.base_name)
         if m and child.type == pafs.FileType.Directory and exists(f"{child.path}/_SUCCESS"):
             found.append(int(m.group(1)))
     return sorted(found)
@@ -82,7 +82,7 @@ def _all_versions(table_dir: str) -> list[int]:
     return sorted(
         int(m.group(1))
         for child in list_dir(table_dir)
-        if (m := _VERSION.match(child.base_name))
+        if (m := VERSION_NAME.match(child.base_name))
     )
 
 
