@@ -8,7 +8,8 @@ The best candidate found is provably the nearest when its distance is below the
 radius* -- a lower bound on the great-circle distance from the point to anything outside the
 block -- so it is accepted; the rest move on to a grid four times coarser. After the coarsest
 grid the few pairs still open are compared with every provider of their service, so the answer
-is exact for every pair. Each round's open pairs are checkpointed to keep the lineage short.
+is exact for every pair. Each round's answers and open pairs are checkpointed, so the lineage
+stays short and no round recomputes earlier ones.
 
 Safe radius: a point outside the block differs from the probe by at least ``m_lat`` degrees of
 latitude or ``m_lon`` of longitude (the probe's margins to the block's edges). Great-circle
@@ -21,12 +22,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.functions.geo import EARTH_RADIUS_KM, haversine_km
 
-GRID_DEGREES = (0.1, 0.4, 1.6, 6.4, 25.6)
+GRID_DEGREES = (0.2, 0.8, 3.2, 12.8)
 
 
 def _cell(value: Column, size: float) -> Column:
@@ -46,8 +47,13 @@ def _safe_radius_km(lat: Column, lon: Column, size: float) -> Column:
 
 
 def _best(cands: DataFrame, keys: Sequence[str]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(F.col("distance_km").asc(), F.col("provider").asc())
-    return cands.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+    """Closest candidate per key, ties to the smallest provider id.
+
+    ``min(struct(distance, provider))`` is an aggregate, so each task keeps only its best
+    candidate per key before the shuffle; a window would ship every candidate.
+    """
+    best = F.min(F.struct("distance_km", "provider", "lat", "lon")).alias("_b")
+    return cands.groupBy(*keys).agg(best).select(*keys, "_b.*")
 
 
 def nearest(points: DataFrame, providers: DataFrame, grids: Sequence[float] = GRID_DEGREES
@@ -59,7 +65,7 @@ def nearest(points: DataFrame, providers: DataFrame, grids: Sequence[float] = GR
     Output: ``(point, service, provider, distance_km)``.
     """
     keys = ["point", "service"]
-    open_pairs = points
+    open_pairs = points.checkpoint()
     answered = []
     for size in grids:
         probes = open_pairs.select(
@@ -79,19 +85,19 @@ def nearest(points: DataFrame, providers: DataFrame, grids: Sequence[float] = GR
             haversine_km(F.col("lat"), F.col("lon"), F.col("p_lat"), F.col("p_lon"))
             .alias("distance_km"),
         )
+        # Each round stores its answers and the pairs still open, so no round recomputes the
+        # rounds before it.
         best = _best(cands, keys).withColumn(
             "_ok", F.col("distance_km") < _safe_radius_km(F.col("lat"), F.col("lon"), size)
-        ).checkpoint()
-        answered.append(best.where("_ok").select(*keys, "provider", "distance_km"))
-        open_pairs = open_pairs.join(
-            best.where("_ok").select(*keys), keys, "left_anti"
-        ).checkpoint()
+        ).where("_ok").drop("_ok").checkpoint()
+        answered.append(best.select(*keys, "provider", "distance_km"))
+        open_pairs = open_pairs.join(best.select(*keys), keys, "left_anti").checkpoint()
     rest = open_pairs.join(providers, "service").select(
-        *keys, "provider",
+        *keys, "lat", "lon", "provider",
         haversine_km(F.col("lat"), F.col("lon"), F.col("p_lat"), F.col("p_lon"))
         .alias("distance_km"),
     )
-    answered.append(_best(rest, keys))
+    answered.append(_best(rest, keys).select(*keys, "provider", "distance_km"))
     out = answered[0]
     for part in answered[1:]:
         out = out.unionByName(part)
