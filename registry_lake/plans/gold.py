@@ -442,3 +442,25 @@ DATE_FORMAT_PROFILE_SQL = CURRENT_SNAPSHOT_SQL + f"""
 SELECT format, count(*) AS n_establishments, count(*) / sum(count(*)) OVER () AS share
 FROM (SELECT {DATE_SHAPE_SQL.format(c="DT_EXPEDICAO")} AS format FROM cur) GROUP BY format
 """
+
+
+def availability_matrix(spark: SparkSession, tables_dir: str, period: str | None = None
+                        ) -> DataFrame:
+    """Service-by-region table of establishments offering each service, zero-filled.
+
+    One row per service code (every code of the service table and any other offered code), one
+    column per macro-region of the state table plus ``UNKNOWN``, in alphabetical order.
+    """
+    s = Snapshot(spark, tables_dir, period)
+    # The pivot columns come from the state lookup: a handful of regions, checked bounded.
+    regions = sorted({r[0] for r in s.tables.tb_estado.select(REGION).distinct().limit(1000)
+                      .collect() if r[0] is not None} | {UNKNOWN})
+    counts = gold.service_distribution(s.located(), s.offers)
+    codes = s.tables.tb_servico_especializado.select(F.col("CO_SERVICO").alias("service_code"))
+    rows = codes.unionByName(counts.select("service_code")).distinct()
+    matrix = counts.groupBy("service_code").pivot("region", regions).agg(
+        F.sum("n_establishments"))
+    return rows.join(matrix, "service_code", "left").select(
+        "service_code",
+        *[F.coalesce(F.col(f"`{r}`"), F.lit(0)).cast("bigint").alias(r) for r in regions],
+    )

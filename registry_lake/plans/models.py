@@ -65,3 +65,25 @@ def model_materialize(spark: SparkSession, tables_dir: str, location: str | None
 
 
 MODEL_MATERIALIZE_SQL = "SELECT NO_REGIAO, count(*) AS n_states FROM tb_estado GROUP BY NO_REGIAO"
+
+
+# A model built on a CTE, and a second model reading the first, as chained SQL models do.
+STATES_BY_REGION_MODEL_SQL = """
+WITH source_data AS (SELECT CO_UF, NO_REGIAO FROM {tb_estado})
+SELECT NO_REGIAO, count(*) AS n_states FROM source_data GROUP BY NO_REGIAO
+"""
+LARGE_REGIONS_MODEL_SQL = "SELECT * FROM {states_by_region} WHERE n_states >= {minimum}"
+
+
+def cte_model_chain(spark: SparkSession, tables_dir: str, minimum: int = 5) -> DataFrame:
+    """Macro-regions with at least ``minimum`` states: a model reading another model."""
+    states = Tables(spark, tables_dir).tb_estado
+    first = spark.sql(STATES_BY_REGION_MODEL_SQL, tb_estado=states)
+    return spark.sql(LARGE_REGIONS_MODEL_SQL, states_by_region=first, minimum=minimum).select(
+        "NO_REGIAO", F.col("n_states").cast("bigint"))
+
+
+CTE_MODEL_CHAIN_SQL = """
+WITH first_model AS (SELECT NO_REGIAO, count(*) AS n_states FROM tb_estado GROUP BY NO_REGIAO)
+SELECT * FROM first_model WHERE n_states >= 5
+"""

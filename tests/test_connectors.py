@@ -61,3 +61,7 @@ def test_model_materialize(spark, sf001, tmp_path):
     assert_same_rows(got, sf001, models.MODEL_MATERIALIZE_SQL)
     with pytest.raises(ValueError):
         models.materialize(spark, "x", got, kind="index")
+
+
+def test_cte_model_chain(spark, sf001):
+    assert_same_rows(models.cte_model_chain(spark, sf001), sf001, models.CTE_MODEL_CHAIN_SQL)

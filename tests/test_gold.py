@@ -53,3 +53,19 @@ def test_shares_sum_to_one(spark, sf001):
     mix = gold.service_category_mix(spark, sf001).collect()
     for region in {r[0] for r in mix}:
         assert abs(sum(r[3] for r in mix if r[0] == region) - 1.0) < 1e-9
+
+
+def test_availability_matrix_agrees_with_distribution(spark, sf001):
+    matrix = gold.availability_matrix(spark, sf001)
+    dist = {(r.region, r.service_code): r.n_establishments
+            for r in gold.service_distribution(spark, sf001).collect()}
+    regions = matrix.columns[1:]
+    assert regions == sorted(regions) and "UNKNOWN" in regions
+    cells = {}
+    for row in matrix.collect():
+        for region in regions:
+            cells[(region, row.service_code)] = row[region]
+    assert {k: v for k, v in cells.items() if v} == dist
+    services = {r[0] for r in spark.read.parquet(
+        f"{sf001}/tb_servico_especializado.parquet").select("CO_SERVICO").collect()}
+    assert services <= {r.service_code for r in matrix.collect()}

@@ -173,3 +173,13 @@ def test_quarantine_keeps_good_rows(spark, tmp_path):
         ("1", "2", "1;2"), ("1", "2", "1;2;3;4")]
     assert [tuple(r) for r in bronze.bronze_table(lake, "t").read(spark).collect()] == [
         ("5", "6", "7")]
+
+
+def test_geocode_outcome_counts(spark, sf001, tmp_path):
+    from registry_lake.plans.silver import GEOCODE_OUTCOME_COUNTS_SQL, geocode_outcome_counts
+
+    lake = str(tmp_path)
+    assert_same_rows(geocode_outcome_counts(spark, sf001, lake_dir=lake), sf001,
+                     GEOCODE_OUTCOME_COUNTS_SQL)
+    again = dict(rows_of(geocode_outcome_counts(spark, sf001, lake_dir=lake)))
+    assert set(again) == {"timeout"}
