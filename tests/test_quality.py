@@ -92,3 +92,13 @@ def test_schema_type_map(spark, sf001):
                                "QT_SUS": "numeric", "period": "integer"}).collect()
     assert tuple(out[0]) == (12, None, 1.5, 202408)
     assert tuple(out[1]) == (-3, None, None, None)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_quarantine_and_report_match_sql(spark, request, which, tmp_path):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(quality.bad_row_quarantine(spark, folder, lake_dir=str(tmp_path / "q")),
+                     folder, quality.BAD_ROW_QUARANTINE_SQL)
+    assert_same_rows(quality.silver_quality_report(spark, folder, lake_dir=str(tmp_path / "r")),
+                     folder, quality.SILVER_QUALITY_REPORT_SQL)
+    assert_same_rows(quality.schema_type_map(spark, folder), folder, quality.SCHEMA_TYPE_MAP_SQL)

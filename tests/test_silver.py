@@ -183,3 +183,8 @@ def test_geocode_outcome_counts(spark, sf001, tmp_path):
                      GEOCODE_OUTCOME_COUNTS_SQL)
     again = dict(rows_of(geocode_outcome_counts(spark, sf001, lake_dir=lake)))
     assert set(again) == {"timeout"}
+
+
+def test_coordinate_cascade_matches_sql(spark, sf001, tmp_path):
+    got = silver.municipality_coordinates_resolve(spark, sf001, lake_dir=str(tmp_path))
+    assert_same_rows(got, sf001, silver.MUNICIPALITY_COORDINATES_RESOLVE_SQL)
