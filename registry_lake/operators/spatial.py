@@ -65,6 +65,10 @@ def nearest(points: DataFrame, providers: DataFrame, grids: Sequence[float] = GR
     Output: ``(point, service, provider, distance_km)``.
     """
     keys = ["point", "service"]
+    # Providers at the same point of the same service tie on distance, and ties go to the
+    # smallest id: keeping only that one per point is exact and shrinks dense clusters.
+    providers = providers.groupBy("service", "p_lat", "p_lon").agg(
+        F.min("provider").alias("provider")).checkpoint()
     open_pairs = points.checkpoint()
     answered = []
     for size in grids:
