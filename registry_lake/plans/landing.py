@@ -34,7 +34,7 @@ def choose_snapshot(snapshot: DataFrame) -> dict:
     rows = snapshot.take(1)
     if not rows:
         raise landing.NoSnapshotError(
-            "no registry archive was published in the 12 months ending at the reference date"
+            "no registry archive was published in the 12 months ending at the as-of date"
         )
     return rows[0].asDict()
 
