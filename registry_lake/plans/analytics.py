@@ -188,10 +188,9 @@ def service_cooccurrence(spark: SparkSession, tables_dir: str, period: str | Non
     singles = counts.where(F.col("item_a") == F.col("item_b")).select(
         F.col("item_a").alias("code"), F.col("n").alias("n_code")
     )
-    n_units = offers.select(UNIT).distinct().count()
     na = singles.select(F.col("code").alias("item_a"), F.col("n_code").alias("n_a"))
     nb = singles.select(F.col("code").alias("item_b"), F.col("n_code").alias("n_b"))
-    n = F.lit(float(n_units))
+    n = offers.select(F.count_distinct(UNIT).cast("double")).scalar()
     return (
         counts.where(F.col("item_a") < F.col("item_b"))
         .join(na, "item_a").join(nb, "item_b")
