@@ -3,7 +3,10 @@
 Nearest provider
 ----------------
 Comparing every point with every provider of a service is a cross join. Instead, providers are
-bucketed into grid cells; each (point, service) probes only the 3x3 block of cells around it.
+bucketed into grid cells; each (point, service) looks only at the 3x3 block of cells around it.
+The pairs to answer are bounded by the lookup tables and are broadcast (after a size check);
+providers, which grow with the data, stay where they are and each one emits its nine
+neighbouring cells, so no shuffle moves providers and a dense cell never lands in one task.
 The best candidate found is provably the nearest when its distance is below the block's *safe
 radius* -- a lower bound on the great-circle distance from the point to anything outside the
 block -- so it is accepted; the rest move on to a grid four times coarser. After the coarsest
@@ -26,8 +29,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.functions.geo import EARTH_RADIUS_KM, haversine_km
+from registry_lake.sources.tables import bounded_dimension
 
 GRID_DEGREES = (0.2, 0.8, 3.2, 12.8)
+# Above this many open pairs a round falls back to a shuffle join (AQE splits skewed cells).
+MAX_BROADCAST_PAIRS = 2_000_000
 
 
 def _cell(value: Column, size: float) -> Column:
@@ -72,31 +78,36 @@ def nearest(points: DataFrame, providers: DataFrame, grids: Sequence[float] = GR
     open_pairs = points.checkpoint()
     answered = []
     for size in grids:
+        # A provider lies in a pair's 3x3 block exactly when the pair's cell lies in the
+        # provider's block, so pairs keep one row (their own cell) and each provider emits its
+        # nine neighbouring cells. Pairs are bounded by the lookups (places x services) while
+        # providers grow with the data: broadcasting the pairs lets every task stream its own
+        # providers -- no shuffle of providers, no task owning a dense cell -- and the best
+        # candidate per pair is pre-aggregated in each task before the only shuffle.
         probes = open_pairs.select(
             *keys, "lat", "lon",
+            _cell(F.col("lat"), size).alias("cx"), _cell(F.col("lon"), size).alias("cy"),
+        )
+        cells = providers.select(
+            "provider", "service", "p_lat", "p_lon",
             F.explode(F.array(*[
-                F.struct((_cell(F.col("lat"), size) + dx).alias("cx"),
-                         (_cell(F.col("lon"), size) + dy).alias("cy"))
+                F.struct((_cell(F.col("p_lat"), size) + dx).alias("cx"),
+                         (_cell(F.col("p_lon"), size) + dy).alias("cy"))
                 for dx in (-1, 0, 1) for dy in (-1, 0, 1)
             ])).alias("c"),
-        ).select(*keys, "lat", "lon", "c.cx", "c.cy")
-        cells = providers.select(
-            "provider", "service", "p_lat", "p_lon",
-            _cell(F.col("p_lat"), size).alias("cx"), _cell(F.col("p_lon"), size).alias("cy"),
-        )
-        cands = probes.join(cells, ["service", "cx", "cy"]).select(
+        ).select("provider", "service", "p_lat", "p_lon", "c.cx", "c.cy")
+        cands = cells.join(bounded_dimension(probes, MAX_BROADCAST_PAIRS),
+                           ["service", "cx", "cy"]).select(
             *keys, "lat", "lon", "provider",
             haversine_km(F.col("lat"), F.col("lon"), F.col("p_lat"), F.col("p_lon"))
             .alias("distance_km"),
         )
-        # Each round stores its answers and the pairs still open, so no round recomputes the
-        # rounds before it.
         best = _best(cands, keys).withColumn(
             "_ok", F.col("distance_km") < _safe_radius_km(F.col("lat"), F.col("lon"), size)
         ).where("_ok").drop("_ok").checkpoint()
         answered.append(best.select(*keys, "provider", "distance_km"))
         open_pairs = open_pairs.join(best.select(*keys), keys, "left_anti").checkpoint()
-    rest = open_pairs.join(providers, "service").select(
+    rest = providers.join(bounded_dimension(open_pairs, MAX_BROADCAST_PAIRS), "service").select(
         *keys, "lat", "lon", "provider",
         haversine_km(F.col("lat"), F.col("lon"), F.col("p_lat"), F.col("p_lon"))
         .alias("distance_km"),
