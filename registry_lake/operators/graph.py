@@ -7,11 +7,14 @@ group's size, fatal for one hot group -- labels propagate over the bipartite nod
 
     group label = min label of its nodes;   node label = min label of its groups
 
-Both steps are ``groupBy().min()``, which Spark pre-aggregates before the shuffle, so a group
-holding a third of all nodes costs one partial aggregate per task, not a skewed partition. The
-labels converge to each component's smallest node id after at most (diameter + 1) rounds. Each
-round's labels are checkpointed to the reliable checkpoint folder so the lineage stays short and
-a lost executor only recomputes one round.
+Both steps are ``groupBy().min()``, which Spark pre-aggregates before the shuffle. The join that
+hands a group's label back to its members is keyed by group, so a group holding a third of all
+nodes is split first: its memberships are spread over ``salt`` sub-groups by a hash of the node,
+and one bridge node per hot group belongs to all of its sub-groups, which keeps them connected.
+Bridge ids sort after every real id, so they never become a label, and they are dropped from the
+result. The labels converge to each component's smallest node id after at most
+(diameter + 3) rounds. Each round's labels are checkpointed to the reliable checkpoint folder so
+the lineage stays short and a lost executor only recomputes one round.
 """
 
 from __future__ import annotations
@@ -19,15 +22,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from registry_lake.sources.tables import bounded_dimension
+
+# Prefix of bridge node ids: the largest code point, so a bridge never wins a min().
+BRIDGE = "\U0010ffff"
+
+
+def split_hot_groups(edges: DataFrame, hot_size: int, salt: int) -> DataFrame:
+    """Spread the members of groups larger than ``hot_size`` over ``salt`` bridged sub-groups."""
+    sizes = edges.groupBy("group").agg(F.count(F.lit(1)).alias("_n"))
+    hot = bounded_dimension(
+        sizes.where(F.col("_n") > hot_size).select(F.col("group").alias("_hot")), 1_000_000
+    )
+    marked = edges.join(hot, F.col("group") == F.col("_hot"), "left")
+    sub = F.concat(F.col("group"), F.lit("\u0000"), F.pmod(F.hash("node"), F.lit(salt)).cast("string"))
+    members = marked.select(
+        "node", F.when(F.col("_hot").isNotNull(), sub).otherwise(F.col("group")).alias("group")
+    )
+    bridges = marked.where(F.col("_hot").isNotNull()).select("group").distinct().select(
+        F.concat(F.lit(BRIDGE), F.col("group")).alias("node"),
+        F.explode(F.transform(
+            F.sequence(F.lit(0), F.lit(salt - 1)),
+            lambda i: F.concat(F.col("group"), F.lit("\u0000"), i.cast("string")),
+        )).alias("group"),
+    )
+    return members.unionByName(bridges)
+
 
 def connected_components(memberships: DataFrame, node: str = "node", group: str = "group",
-                         max_rounds: int = 100) -> DataFrame:
+                         max_rounds: int = 100, hot_size: int = 100_000, salt: int = 64
+                         ) -> DataFrame:
     """``(node, component)`` for every node of ``memberships(node, group)``.
 
-    ``component`` is the smallest node id connected to the node.
+    ``component`` is the smallest node id connected to the node. Groups with more than
+    ``hot_size`` members are split into ``salt`` bridged sub-groups first.
     """
     edges = memberships.select(F.col(node).alias("node"), F.col(group).alias("group")).distinct()
-    edges = edges.checkpoint()
+    edges = split_hot_groups(edges, hot_size, salt).checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
         group_label = (
@@ -43,5 +74,6 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
-            return labels.withColumnRenamed("node", node).withColumnRenamed("label", "component")
+            return labels.where(~F.col("node").startswith(BRIDGE)).withColumnRenamed(
+                "node", node).withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -145,3 +145,16 @@ def test_hotspots_cover_dense_cells(spark, sf001):
     assert all(c.n_establishments >= 3 * 1 and c.n_cells >= 1 for c in clusters)
     assert all(c.min_lat <= c.center_lat <= c.max_lat for c in clusters)
     assert {c.concentration for c in clusters} <= {"high", "medium", "low"}
+
+
+def test_components_split_hot_groups_exactly(spark):
+    from registry_lake.operators.graph import connected_components
+
+    # Made-up memberships: one hot group of 60 nodes, a chain across small groups, a loner.
+    rows = [(f"n{i:03d}", "hot") for i in range(60)]
+    rows += [("n059", "g1"), ("x1", "g1"), ("x1", "g2"), ("x2", "g2"), ("y1", "solo")]
+    df = spark.createDataFrame(rows, "node string, group string")
+    plain = {r.node: r.component for r in connected_components(df, hot_size=10**9).collect()}
+    split = {r.node: r.component for r in connected_components(df, hot_size=10, salt=4).collect()}
+    assert plain == split
+    assert split["x2"] == "n000" and split["y1"] == "y1" and len(split) == 63
