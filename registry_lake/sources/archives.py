@@ -19,12 +19,11 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
-import pyarrow.fs as pafs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_lake.sources.lake import VERSION_NAME, exists, fresh_dir, list_dir
+from registry_lake.sources.lake import VERSION_NAME, exists, filesystem, fresh_dir, list_dir
 
 # The member readers run in executors' Python workers; ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,14 +33,6 @@ MANIFEST_SCHEMA = "period string, member string, path string, size_bytes long"
 CHUNK = 8 * 1024 * 1024
 
 
-def _fs(path: str) -> tuple[pafs.FileSystem, str]:
-    if path.startswith("file:"):
-        return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
-
-
 def safe_member(name: str) -> bool:
     """True for a file member whose name stays inside the extraction folder."""
     norm = posixpath.normpath(name)
@@ -53,7 +44,7 @@ def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
         for archive, period in zip(pdf["path"], pdf["period"]):
-            fs, p = _fs(archive)
+            fs, p = filesystem(archive)
             with fs.open_input_file(p) as fh, zipfile.ZipFile(fh) as zf:
                 for info in zf.infolist():
                     if not info.is_dir():
@@ -74,8 +65,8 @@ def _extractor(targets: dict[str, str]):
                 if not safe_member(member):
                     raise ValueError(f"archive member {member!r} would leave the target folder")
                 out = f"{targets[period]}/{posixpath.normpath(member)}"
-                src_fs, src = _fs(archive)
-                dst_fs, dst = _fs(out)
+                src_fs, src = filesystem(archive)
+                dst_fs, dst = filesystem(out)
                 dst_fs.create_dir(posixpath.dirname(dst), recursive=True)
                 with src_fs.open_input_file(src) as fh, zipfile.ZipFile(fh) as zf, \
                         zf.open(member) as data, dst_fs.open_output_stream(dst) as sink:

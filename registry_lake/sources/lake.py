@@ -47,7 +47,8 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
+def filesystem(path: str) -> tuple[pafs.FileSystem, str]:
+    """The pyarrow filesystem for ``path`` (local paths, ``file:`` and other URIs) and its path."""
     if path.startswith("file:"):
         return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
     if "://" in path:
@@ -57,7 +58,7 @@ def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
 
 def list_dir(path: str) -> list[pafs.FileInfo]:
     """Direct children of ``path`` (files and folders); empty when it does not exist."""
-    fs, p = _filesystem(path)
+    fs, p = filesystem(path)
     info = fs.get_file_info(p)
     if info.type != pafs.FileType.Directory:
         return []
@@ -65,7 +66,7 @@ def list_dir(path: str) -> list[pafs.FileInfo]:
 
 
 def exists(path: str) -> bool:
-    fs, p = _filesystem(path)
+    fs, p = filesystem(path)
     return fs.get_file_info(p).type != pafs.FileType.NotFound
 
 
