@@ -188,3 +188,23 @@ def test_geocode_outcome_counts(spark, sf001, tmp_path):
 def test_coordinate_cascade_matches_sql(spark, sf001, tmp_path):
     got = silver.municipality_coordinates_resolve(spark, sf001, lake_dir=str(tmp_path))
     assert_same_rows(got, sf001, silver.MUNICIPALITY_COORDINATES_RESOLVE_SQL)
+
+
+def test_enrichment_opt_in_modes(spark):
+    est = spark.createDataFrame(
+        [("a", "-23.5", "-46.6", "1", "2021-03-05"), ("b", "999", "-46.6", "1", "05/03/2021"),
+         ("c", "-23,5", "-46.6", "1", None)],
+        "CO_UNIDADE string, NU_LATITUDE string, NU_LONGITUDE string, "
+        "CO_MUNICIPIO_GESTOR string, DT_EXPEDICAO string")
+    for c in silver.SILVER_ESTABLISHMENT_COLUMNS:
+        if c not in est.columns:
+            est = est.withColumn(c, est.CO_UNIDADE.substr(1, 0))
+    mun = spark.createDataFrame([("1", -10.0, -50.0)],
+                                "CO_MUNICIPIO string, Latitude double, Longitude double")
+    out = silver.enrich_establishments(est, mun, typed_dates=True, checked_points=True)
+    got = {r.CO_UNIDADE: (r.NU_LATITUDE, r.NU_LONGITUDE, r.DT_EXPEDICAO) for r in out.collect()}
+    import datetime as dt
+
+    assert got["a"] == ("-23.5", "-46.6", dt.date(2021, 3, 5))
+    assert got["b"] == ("-10.0", "-50.0", dt.date(2021, 3, 5))
+    assert got["c"] == ("-10.0", "-50.0", None)
