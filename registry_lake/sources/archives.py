@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 
 from registry_lake.sources.lake import VERSION_NAME, exists, filesystem, fresh_dir, list_dir
 
-# The member readers run in executors' Python workers; ship them by value.
+# The member readers run in executors' Python workers; ship them, and the filesystem helper
+# they call, by value so the workers need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(sys.modules[filesystem.__module__])
 
 MEMBER_SCHEMA = "archive string, period string, member string, size_bytes long"
 MANIFEST_SCHEMA = "period string, member string, path string, size_bytes long"
