@@ -419,22 +419,22 @@ LEFT JOIN sv USING (CO_UNIDADE) LEFT JOIN bd USING (CO_UNIDADE) LEFT JOIN ag USI
 # Date shapes in SQL: each shape must match exactly and name a real day.
 ISSUE_DATE_SQL = """
 CASE
-  WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN try_strptime({c}, '%d/%m/%Y')
+  WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN (CASE WHEN try_strptime({c}, '%d/%m/%Y') >= TIMESTAMP '0001-01-01' THEN try_strptime({c}, '%d/%m/%Y') END)
   WHEN regexp_full_match({c}, '[0-9]{{2}}-[A-Za-z]{{3}}-[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
-    THEN try_strptime(substr({c}, 1, 3) || upper(substr({c}, 4, 1)) || lower(substr({c}, 5, 2)) || substr({c}, 7), '%d-%b-%Y %H:%M:%S')
-  WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime({c}, '%Y-%m-%d')
-  WHEN regexp_full_match({c}, '[0-9]{{8}}') THEN try_strptime({c}, '%Y%m%d')
+    THEN (CASE WHEN try_strptime(substr({c}, 1, 3) || upper(substr({c}, 4, 1)) || lower(substr({c}, 5, 2)) || substr({c}, 7), '%d-%b-%Y %H:%M:%S') >= TIMESTAMP '0001-01-01' THEN try_strptime(substr({c}, 1, 3) || upper(substr({c}, 4, 1)) || lower(substr({c}, 5, 2)) || substr({c}, 7), '%d-%b-%Y %H:%M:%S') END)
+  WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN (CASE WHEN try_strptime({c}, '%Y-%m-%d') >= TIMESTAMP '0001-01-01' THEN try_strptime({c}, '%Y-%m-%d') END)
+  WHEN regexp_full_match({c}, '[0-9]{{8}}') THEN (CASE WHEN try_strptime({c}, '%Y%m%d') >= TIMESTAMP '0001-01-01' THEN try_strptime({c}, '%Y%m%d') END)
 END"""
 DATE_SHAPE_SQL = """
 CASE
   WHEN {c} IS NULL THEN 'null'
   WHEN regexp_replace({c}, '[ \\t\\xa0]', '', 'g') = '' THEN 'empty'
-  WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND try_strptime({c}, '%d/%m/%Y') IS NOT NULL THEN 'dd/MM/yyyy'
+  WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND (CASE WHEN try_strptime({c}, '%d/%m/%Y') >= TIMESTAMP '0001-01-01' THEN try_strptime({c}, '%d/%m/%Y') END) IS NOT NULL THEN 'dd/MM/yyyy'
   WHEN regexp_full_match({c}, '[0-9]{{2}}-[A-Za-z]{{3}}-[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
-   AND try_strptime(substr({c}, 1, 3) || upper(substr({c}, 4, 1)) || lower(substr({c}, 5, 2)) || substr({c}, 7), '%d-%b-%Y %H:%M:%S') IS NOT NULL
+   AND (CASE WHEN try_strptime(substr({c}, 1, 3) || upper(substr({c}, 4, 1)) || lower(substr({c}, 5, 2)) || substr({c}, 7), '%d-%b-%Y %H:%M:%S') >= TIMESTAMP '0001-01-01' THEN try_strptime(substr({c}, 1, 3) || upper(substr({c}, 4, 1)) || lower(substr({c}, 5, 2)) || substr({c}, 7), '%d-%b-%Y %H:%M:%S') END) IS NOT NULL
     THEN 'dd-MMM-yyyy HH:mm:ss'
-  WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL THEN 'yyyy-MM-dd'
-  WHEN regexp_full_match({c}, '[0-9]{{8}}') AND try_strptime({c}, '%Y%m%d') IS NOT NULL THEN 'yyyyMMdd'
+  WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND (CASE WHEN try_strptime({c}, '%Y-%m-%d') >= TIMESTAMP '0001-01-01' THEN try_strptime({c}, '%Y-%m-%d') END) IS NOT NULL THEN 'yyyy-MM-dd'
+  WHEN regexp_full_match({c}, '[0-9]{{8}}') AND (CASE WHEN try_strptime({c}, '%Y%m%d') >= TIMESTAMP '0001-01-01' THEN try_strptime({c}, '%Y%m%d') END) IS NOT NULL THEN 'yyyyMMdd'
   ELSE 'invalid'
 END"""
 
