@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake.operators import gold
+from registry_lake.operators.geography import geography_dimension, with_geography
+from registry_lake.operators.snapshots import latest_per_key
 from registry_lake.plans.snapshot import Snapshot
-from registry_lake.registry import MUNICIPALITY, REGION, STATE_LETTERS, UNKNOWN
+from registry_lake.registry import MUNICIPALITY, PERIOD, REGION, SERVICE, STATE_LETTERS, UNIT, UNKNOWN
+from registry_lake.sources.tables import Tables
 
 # Shared SQL: the newest period, current establishments placed in state and region, offers.
 CURRENT_SNAPSHOT_SQL = """
@@ -300,19 +303,31 @@ def snapshot_change(spark: SparkSession, tables_dir: str, before: str | None = N
                     after: str | None = None) -> DataFrame:
     """Change in establishments per (region, service) between two snapshots.
 
-    ``after`` defaults to the newest period and ``before`` to the one preceding it.
+    ``after`` defaults to the newest period and ``before`` to the one preceding it. Both months
+    are read in one pass: the period filter (pushed into the scans) keeps the two months, current
+    establishments and offers are taken per (unit, period), and one aggregation counts each
+    (region, service) in either month.
     """
-    periods = Snapshot(spark, tables_dir).tables.tb_estabelecimento.select("period").distinct()
-    after_col = F.lit(after) if after is not None else periods.select(F.max("period")).scalar()
+    tables = Tables(spark, tables_dir)
+    periods = tables.tb_estabelecimento.select(PERIOD).distinct()
+    after_col = F.lit(after) if after is not None else periods.select(F.max(PERIOD)).scalar()
     before_col = (
         F.lit(before) if before is not None
-        else periods.where(F.col("period") < after_col).select(F.max("period")).scalar()
+        else periods.where(F.col(PERIOD) < after_col).select(F.max(PERIOD)).scalar()
     )
-    a = Snapshot(spark, tables_dir, after_col)
-    b = Snapshot(spark, tables_dir, before_col)
-    return gold.snapshot_change(
-        gold.service_distribution(b.located(), b.offers),
-        gold.service_distribution(a.located(), a.offers),
+    both_months = (F.col(PERIOD) == before_col) | (F.col(PERIOD) == after_col)
+    est = latest_per_key(tables.tb_estabelecimento.where(both_months), [UNIT, PERIOD])
+    geo = geography_dimension(tables.tb_municipio, tables.tb_estado)
+    located = with_geography(est, geo).select(UNIT, PERIOD, "region")
+    offers = tables.rl_estab_serv_class.where(both_months).select(UNIT, SERVICE, PERIOD).distinct()
+    return (
+        located.join(offers, [UNIT, PERIOD])
+        .groupBy("region", F.col(SERVICE).alias("service_code"))
+        .agg(
+            F.count_if(F.col(PERIOD) == before_col).alias("n_before"),
+            F.count_if(F.col(PERIOD) == after_col).alias("n_after"),
+        )
+        .withColumn("change", F.col("n_after") - F.col("n_before"))
     )
 
 
