@@ -208,3 +208,33 @@ def test_enrichment_opt_in_modes(spark):
     assert got["a"] == ("-23.5", "-46.6", dt.date(2021, 3, 5))
     assert got["b"] == ("-10.0", "-50.0", dt.date(2021, 3, 5))
     assert got["c"] == ("-10.0", "-50.0", None)
+
+
+class TimedResolver(geo.OfflineHashResolver):
+    """Offline resolver that records the wall-clock time of every call in a folder."""
+
+    min_delay_seconds = 0.05
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, keys):
+        import time
+
+        with open(os.path.join(self.folder, f"times-{os.getpid()}.txt"), "a") as fh:
+            fh.write(f"{time.time()}\n")
+        return super().__call__(keys)
+
+
+def test_resolver_calls_respect_a_global_minimum_delay(spark, tmp_path):
+    folder = tmp_path / "times"
+    folder.mkdir()
+    places = spark.createDataFrame([(f"PLACE {i}", "SP") for i in range(24)],
+                                   "NO_MUNICIPIO string, CO_SIGLA_ESTADO string")
+    geo.geocode(spark, places, geo.address_key("NO_MUNICIPIO", "CO_SIGLA_ESTADO"),
+                TimedResolver(str(folder)), str(tmp_path / "cache"), partitions=4)
+    times = sorted(float(t) for name in os.listdir(folder)
+                   for t in open(os.path.join(folder, name)).read().split())
+    assert len(times) == 24
+    gaps = [b - a for a, b in zip(times, times[1:])]
+    assert min(gaps) >= 0.045, min(gaps)
