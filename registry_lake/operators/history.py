@@ -108,3 +108,36 @@ def presence_changes(presence: DataFrame) -> DataFrame:
 def latest_rows(df: DataFrame) -> DataFrame:
     """One row per (unit, period): the one from the latest file."""
     return latest_per_key(df, [UNIT, PERIOD], LANDED_AT)
+
+
+def extend_history(history: DataFrame, snapshot: DataFrame, period: str,
+                   tracked: Sequence[str]) -> DataFrame:
+    """Apply one more snapshot (one row per unit, the period after the history's last) to a
+    history from :func:`versions`.
+
+    Current versions whose tracked values are unchanged are extended to ``period``; changed or
+    vanished ones are closed (no longer current) and a changed or new unit gets a new version
+    starting at ``period``. Closed versions pass through untouched, so the step only closes or
+    adds versions. One join on the unit code, between the current versions and the snapshot.
+    """
+    closed = history.where(~F.col("is_current"))
+    current = history.where(F.col("is_current"))
+    snap = snapshot.select(UNIT, *[F.col(c).alias(f"_n_{c}") for c in tracked]).withColumn(
+        "_seen", F.lit(True))
+    joined = current.join(snap, UNIT, "full_outer")
+    present = F.col("_seen").isNotNull()
+    had = F.col("valid_from").isNotNull()
+    same = F.lit(True)
+    for c in tracked:
+        same = same & F.col(c).eqNullSafe(F.col(f"_n_{c}"))
+    keep_cols = [UNIT, "valid_from", "valid_to", *tracked, "is_current"]
+    extended = joined.where(had & present & same).select(
+        UNIT, "valid_from", F.lit(period).alias("valid_to"), *tracked,
+        F.lit(True).alias("is_current"))
+    ended = joined.where(had & ~(present & same)).select(
+        UNIT, "valid_from", "valid_to", *tracked, F.lit(False).alias("is_current"))
+    opened = joined.where(present & ~(had & same)).select(
+        UNIT, F.lit(period).alias("valid_from"), F.lit(period).alias("valid_to"),
+        *[F.col(f"_n_{c}").alias(c) for c in tracked], F.lit(True).alias("is_current"))
+    return (closed.select(*keep_cols).unionByName(extended).unionByName(ended)
+            .unionByName(opened))

@@ -158,3 +158,23 @@ def test_components_split_hot_groups_exactly(spark):
     split = {r.node: r.component for r in connected_components(df, hot_size=10, salt=4).collect()}
     assert plain == split
     assert split["x2"] == "n000" and split["y1"] == "y1" and len(split) == 63
+
+
+def test_history_grows_one_snapshot_at_a_time(spark, odd):
+    from registry_lake.operators import history
+    from registry_lake.registry import TRACKED_ESTABLISHMENT_COLUMNS as TRACKED
+
+    est = spark.read.parquet(f"{odd}/tb_estabelecimento.parquet")
+    rows = history.latest_rows(est).select("CO_UNIDADE", "period", *TRACKED).cache()
+    periods = sorted(r[0] for r in rows.select("period").distinct().collect())
+    built = history.versions(rows.where(rows.period == periods[0]), TRACKED)
+    for p in periods[1:]:
+        before = {(r.CO_UNIDADE, r.valid_from): r for r in built.collect()}
+        built = history.extend_history(built, rows.where(rows.period == p).drop("period"),
+                                       p, TRACKED).checkpoint()
+        after = {(r.CO_UNIDADE, r.valid_from): r for r in built.collect()}
+        for key, old in before.items():
+            new = after[key]
+            assert [new[c] for c in TRACKED] == [old[c] for c in TRACKED]
+            assert new.valid_to in (old.valid_to, p)
+    assert rows_of(built) == rows_of(history.versions(rows, TRACKED))
