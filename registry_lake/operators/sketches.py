@@ -84,9 +84,12 @@ def _gram(n_codes: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         gram = np.zeros((n_codes, n_codes), dtype=np.int64)
         for pdf in batches:
+            codes = pdf["codes"]
+            lengths = codes.map(len).to_numpy()
             x = np.zeros((len(pdf), n_codes), dtype=np.float32)
-            for row, codes in enumerate(pdf["codes"]):
-                x[row, np.asarray(codes, dtype=np.int64)] = 1.0
+            if lengths.sum():
+                rows = np.repeat(np.arange(len(pdf)), lengths)
+                x[rows, np.concatenate(codes.to_numpy()).astype(np.int64)] = 1.0
             gram += np.rint(x.T @ x).astype(np.int64)
         a, b = np.nonzero(np.triu(gram))
         yield pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32),
