@@ -69,17 +69,23 @@ def geo_rollup(est: DataFrame) -> DataFrame:
 
 
 def summary_stats(counts: DataFrame, group_col: str, value_col: str) -> DataFrame:
-    """Count, mean, sample deviation, min, exact quartiles and max of ``value_col`` per group."""
-    x = F.col(value_col).cast("double")
+    """Count, mean, sample deviation, min, exact quartiles and max of an integer ``value_col``.
+
+    Mean and deviation come from exact integer sums (``n``, ``sum x``, ``sum x^2``), so the
+    result does not depend on the order in which tasks add their partial sums.
+    """
+    x = F.col(value_col).cast("bigint")
+    n, sx, sxx = F.count(F.lit(1)), F.sum(x), F.sum(x * x)
     return counts.groupBy(group_col).agg(
-        F.count(F.lit(1)).alias("n_municipalities"),
-        F.avg(x).alias("mean"),
-        F.stddev_samp(x).alias("stddev"),
-        F.min(x).alias("min"),
-        F.percentile(x, 0.25).alias("p25"),
-        F.percentile(x, 0.5).alias("median"),
-        F.percentile(x, 0.75).alias("p75"),
-        F.max(x).alias("max"),
+        n.alias("n_municipalities"),
+        (sx.cast("double") / n).alias("mean"),
+        F.when(n > 1, F.sqrt((n * sxx - sx * sx).cast("double") / (n * (n - 1)).cast("double")))
+        .alias("stddev"),
+        F.min(x).cast("double").alias("min"),
+        F.percentile(x.cast("double"), 0.25).alias("p25"),
+        F.percentile(x.cast("double"), 0.5).alias("median"),
+        F.percentile(x.cast("double"), 0.75).alias("p75"),
+        F.max(x).cast("double").alias("max"),
     )
 
 

@@ -244,9 +244,11 @@ def nearest_provider_distance(spark: SparkSession, tables_dir: str, period: str
         F.explode(services.select(F.sort_array(F.collect_set("service"))).scalar())
         .alias("service"),
     )
+    # Distances are reported to the millimetre: engines' trigonometric functions differ in
+    # the last bits, and the ranking itself uses full precision.
     return spatial.nearest(points, providers).select(
         F.col("point").alias(MUNICIPALITY), F.col("service").alias("service_code"),
-        F.col("provider").alias(UNIT), "distance_km",
+        F.col("provider").alias(UNIT), F.round("distance_km", 6).alias("distance_km"),
     )
 
 
@@ -341,7 +343,7 @@ prov AS (
   WHERE pts.lat BETWEEN -34 AND 6 AND pts.lon BETWEEN -74 AND -34
     AND o.CO_SERVICO IN (SELECT CO_SERVICO FROM tb_servico_especializado)),
 towns AS (SELECT * FROM ({gazetteer}) WHERE gazetteer_id IS NOT NULL)
-SELECT CO_MUNICIPIO, service_code, CO_UNIDADE, distance_km FROM (
+SELECT CO_MUNICIPIO, service_code, CO_UNIDADE, round(distance_km, 6) AS distance_km FROM (
   SELECT t.CO_MUNICIPIO, prov.CO_SERVICO AS service_code, prov.CO_UNIDADE,
          {dist} AS distance_km,
          row_number() OVER (PARTITION BY t.CO_MUNICIPIO, prov.CO_SERVICO

@@ -103,12 +103,15 @@ def summary_stats(spark: SparkSession, tables_dir: str, period: str | None = Non
 
 SUMMARY_STATS_SQL = CURRENT_SNAPSHOT_SQL + """,
 x AS (
-  SELECT coalesce(m.CO_SIGLA_ESTADO, 'UNKNOWN') AS state, CAST(count(c.CO_UNIDADE) AS DOUBLE) AS x
+  SELECT coalesce(m.CO_SIGLA_ESTADO, 'UNKNOWN') AS state, CAST(count(c.CO_UNIDADE) AS BIGINT) AS x
   FROM tb_municipio m LEFT JOIN cur c ON c.CO_MUNICIPIO_GESTOR = m.CO_MUNICIPIO
   GROUP BY m.CO_MUNICIPIO, m.CO_SIGLA_ESTADO)
-SELECT state, count(*) AS n_municipalities, avg(x) AS mean, stddev_samp(x) AS stddev,
-       min(x) AS min, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS median,
-       quantile_cont(x, 0.75) AS p75, max(x) AS max
+SELECT state, count(*) AS n_municipalities, CAST(sum(x) AS DOUBLE) / count(*) AS mean,
+       CASE WHEN count(*) > 1 THEN sqrt(CAST(count(*) * sum(x * x) - sum(x) * sum(x) AS DOUBLE)
+                                        / CAST(count(*) * (count(*) - 1) AS DOUBLE)) END AS stddev,
+       CAST(min(x) AS DOUBLE) AS min, quantile_cont(CAST(x AS DOUBLE), 0.25) AS p25,
+       quantile_cont(CAST(x AS DOUBLE), 0.5) AS median,
+       quantile_cont(CAST(x AS DOUBLE), 0.75) AS p75, CAST(max(x) AS DOUBLE) AS max
 FROM x GROUP BY state
 """
 
