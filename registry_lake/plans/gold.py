@@ -482,3 +482,18 @@ def availability_matrix(spark: SparkSession, tables_dir: str, period: str | None
         "service_code",
         *[F.coalesce(F.col(f"`{r}`"), F.lit(0)).cast("bigint").alias(r) for r in regions],
     )
+
+
+# The matrix in SQL for the country's five macro-regions (the regions of the state table).
+MACRO_REGIONS = ("CENTRO-OESTE", "NORDESTE", "NORTE", "SUDESTE", "SUL")
+AVAILABILITY_MATRIX_SQL = CURRENT_SNAPSHOT_SQL + """,
+d AS (SELECT region, o.CO_SERVICO AS service_code, count(*) AS n
+      FROM est JOIN offers o USING (CO_UNIDADE) GROUP BY ALL),
+codes AS (SELECT CO_SERVICO AS service_code FROM tb_servico_especializado
+          UNION SELECT service_code FROM d)
+SELECT codes.service_code, """ + ", ".join(
+    f"CAST(coalesce(sum(n) FILTER (WHERE region = '{r}'), 0) AS BIGINT) AS \"{r}\""
+    for r in sorted(MACRO_REGIONS + ("UNKNOWN",))
+) + """
+FROM codes LEFT JOIN d USING (service_code) GROUP BY codes.service_code
+"""

@@ -69,3 +69,9 @@ def test_availability_matrix_agrees_with_distribution(spark, sf001):
     services = {r[0] for r in spark.read.parquet(
         f"{sf001}/tb_servico_especializado.parquet").select("CO_SERVICO").collect()}
     assert services <= {r.service_code for r in matrix.collect()}
+
+
+def test_availability_matrix_matches_sql(spark, sf001):
+    matrix = gold.availability_matrix(spark, sf001)
+    assert matrix.columns == ["service_code", *sorted(gold.MACRO_REGIONS + ("UNKNOWN",))]
+    assert_same_rows(matrix, sf001, gold.AVAILABILITY_MATRIX_SQL)
