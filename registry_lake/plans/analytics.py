@@ -360,3 +360,33 @@ def _nearest_sql() -> str:
 
 
 NEAREST_PROVIDER_DISTANCE_SQL = _nearest_sql()
+
+
+def _duplicate_clusters_sql() -> str:
+    from registry_lake.plans.conform import STANDARDIZE_SQL
+
+    std = STANDARDIZE_SQL.format
+    return f"""
+WITH RECURSIVE p AS (SELECT max(period) AS p FROM tb_estabelecimento),
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT e.*, row_number() OVER (PARTITION BY CO_UNIDADE ORDER BY file_modified_at DESC) AS rn
+    FROM tb_estabelecimento e WHERE period = (SELECT p FROM p)) WHERE rn = 1),
+f AS (
+  SELECT CO_UNIDADE AS u, CO_MUNICIPIO_GESTOR AS mun, {std(c="NO_RAZAO_SOCIAL")} AS name,
+         {std(c="NO_LOGRADOURO")} AS street, trim(NU_ENDERECO, ' ') AS num, trim(CO_CEP, ' ') AS cep
+  FROM cur WHERE CO_MUNICIPIO_GESTOR IS NOT NULL),
+m AS (
+  SELECT u, 'n' || chr(1) || mun || chr(1) || name AS g FROM f WHERE name IS NOT NULL
+  UNION ALL
+  SELECT u, 'a' || chr(1) || mun || chr(1) || street || chr(1) || num || chr(1) || cep FROM f
+  WHERE street <> '' AND num <> '' AND cep <> '' AND num <> 'S/N'),
+links AS (SELECT DISTINCT a.u AS x, b.u AS y FROM m a JOIN m b USING (g)),
+reach(x, y) AS (SELECT x, y FROM links UNION SELECT r.x, l.y FROM reach r JOIN links l ON l.x = r.y),
+comp AS (SELECT x AS u, min(y) AS c FROM reach GROUP BY x),
+sizes AS (SELECT c, count(*) AS n FROM comp GROUP BY c)
+SELECT u AS CO_UNIDADE, c AS cluster_id, n AS cluster_size FROM comp JOIN sizes USING (c) WHERE n >= 2
+"""
+
+
+DUPLICATE_ESTABLISHMENT_CLUSTERS_SQL = _duplicate_clusters_sql()

@@ -178,3 +178,10 @@ def test_history_grows_one_snapshot_at_a_time(spark, odd):
             assert [new[c] for c in TRACKED] == [old[c] for c in TRACKED]
             assert new.valid_to in (old.valid_to, p)
     assert rows_of(built) == rows_of(history.versions(rows, TRACKED))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_duplicate_clusters_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(analytics.duplicate_establishment_clusters(spark, folder), folder,
+                     analytics.DUPLICATE_ESTABLISHMENT_CLUSTERS_SQL)
