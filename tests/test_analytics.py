@@ -185,3 +185,51 @@ def test_duplicate_clusters_match_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(analytics.duplicate_establishment_clusters(spark, folder), folder,
                      analytics.DUPLICATE_ESTABLISHMENT_CLUSTERS_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_hotspots_match_brute_force(spark, request, which):
+    import math
+    import re
+
+    folder = request.getfixturevalue(which)
+    rows = duck(folder).sql("""
+      WITH p AS (SELECT max(period) AS p FROM tb_estabelecimento)
+      SELECT * EXCLUDE (rn) FROM (
+        SELECT CO_UNIDADE, NU_LATITUDE, NU_LONGITUDE,
+               row_number() OVER (PARTITION BY CO_UNIDADE ORDER BY file_modified_at DESC) AS rn
+        FROM tb_estabelecimento WHERE period = (SELECT p FROM p)) WHERE rn = 1
+    """).fetchall()
+    cells: dict[tuple[int, int], int] = {}
+    for _, la, lo in rows:
+        vals = []
+        for t in (la, lo):
+            t = None if t is None else t.strip(" ")
+            vals.append(float(t) if t is not None and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", t)
+                        else None)
+        lat, lon = vals
+        if lat is None or lon is None or not (-90 <= lat <= 90 and -180 <= lon <= 180):
+            continue
+        key = (math.floor(lat / 0.1), math.floor(lon / 0.1))
+        cells[key] = cells.get(key, 0) + 1
+    dense = {c: n for c, n in cells.items() if n >= 3}
+    seen, clusters = set(), []
+    for start in sorted(dense):
+        if start in seen:
+            continue
+        stack, members = [start], []
+        seen.add(start)
+        while stack:
+            cx, cy = stack.pop()
+            members.append((cx, cy))
+            for dx in (-1, 0, 1):
+                for dy in (-1, 0, 1):
+                    nb = (cx + dx, cy + dy)
+                    if nb in dense and nb not in seen:
+                        seen.add(nb)
+                        stack.append(nb)
+        ids = sorted(f"{cx}:{cy}" for cx, cy in members)
+        clusters.append((ids[0], len(members), sum(dense[m] for m in members)))
+    got = sorted((r.cluster_id, r.n_cells, r.n_establishments)
+                 for r in analytics.facility_hotspot_clusters(spark, folder).collect())
+    assert got == sorted(clusters)
