@@ -15,9 +15,19 @@ import argparse
 import inspect
 import sys
 
-from registry_lake.plans import analytics, bronze, conform, gold, landing, models, quality, silver
-
-JOB_MODULES = (gold, analytics, conform, quality, silver, landing, models, bronze)
+from registry_lake.plans import (
+    analytics,
+    bronze,
+    conform,
+    gold,
+    landing,
+    models,
+    quality,
+    silver,
+    steps,
+)
+
+JOB_MODULES = (gold, analytics, conform, quality, silver, landing, models, bronze, steps)
 
 
 def _jobs() -> dict:

@@ -126,3 +126,17 @@ UNION ALL SELECT 'rl_estab_atend_prest_conv', count(*) FROM rl_estab_atend_prest
 UNION ALL SELECT 'tb_estado', count(*) FROM tb_estado
 UNION ALL SELECT 'tb_servico_especializado', count(*) FROM tb_servico_especializado
 """
+
+
+def create_bronze_tables(spark: SparkSession, routed: Mapping[str, str], lake_dir: str
+                         ) -> DataFrame:
+    """Create each bronze table, empty, with its file's header columns, unless it exists.
+
+    Only the header line of each file is read. Returns (table_name, column_count, created).
+    """
+    rows = []
+    for name, path in routed.items():
+        columns = csv.header_columns(spark, path)
+        empty = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))
+        rows.append((name, len(columns), bronze_table(lake_dir, name).create_if_absent(empty)))
+    return spark.createDataFrame(rows, "table_name string, column_count int, created boolean")

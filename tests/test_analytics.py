@@ -40,7 +40,9 @@ def test_upsert_remerge_changes_nothing(spark, sf001, tmp_path):
     assert first == again
 
 
-def test_approx_distinct_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approx_distinct_within_five_percent(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     exact = dict(duck(sf001).sql(
         "SELECT CO_SERVICO, count(DISTINCT CO_UNIDADE) FROM rl_estab_serv_class GROUP BY 1"
     ).fetchall())
@@ -50,7 +52,9 @@ def test_approx_distinct_within_five_percent(spark, sf001):
         assert abs(got[code] - n) <= 0.05 * n
 
 
-def test_approx_quantiles_rank_error(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approx_quantiles_rank_error(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     con = duck(sf001)
     ks = con.sql("""
       WITH p AS (SELECT max(period) AS p FROM tb_estabelecimento),
@@ -73,7 +77,9 @@ def test_approx_quantiles_rank_error(spark, sf001):
             assert ranks and any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks)
 
 
-def test_frequent_services(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_frequent_services(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     counts = dict(duck(sf001).sql(
         "SELECT CO_SERVICO, count(*) FROM rl_estab_serv_class GROUP BY 1").fetchall())
     total = sum(counts.values())
