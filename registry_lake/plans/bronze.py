@@ -33,7 +33,7 @@ def silver_table(lake_dir: str, name: str) -> VersionedTable:
 
 
 def load_bronze_table(spark: SparkSession, name: str, path: str, lake_dir: str,
-                      multi_line: bool = True) -> tuple[str, int, int]:
+                      multi_line: bool | None = None) -> tuple[str, int, int]:
     """Replace one bronze table with a CSV file's rows; returns (table, rows, columns).
 
     The table is created empty (with the file's header) on first use. The new contents are
@@ -48,7 +48,7 @@ def load_bronze_table(spark: SparkSession, name: str, path: str, lake_dir: str,
 
 
 def load_bronze(spark: SparkSession, routed: Mapping[str, str], lake_dir: str,
-                multi_line: bool = True) -> DataFrame:
+                multi_line: bool | None = None) -> DataFrame:
     """Full refresh of each bronze table from its routed file; one row of counts per table."""
     with ThreadPoolExecutor(max_workers=PARALLEL_LOADS) as pool:
         results = list(pool.map(
@@ -61,7 +61,7 @@ def load_bronze(spark: SparkSession, routed: Mapping[str, str], lake_dir: str,
 
 
 def load_with_quarantine(spark: SparkSession, name: str, path: str, lake_dir: str,
-                         multi_line: bool = True) -> DataFrame:
+                         multi_line: bool | None = None) -> DataFrame:
     """Load well-formed rows into bronze and malformed lines into ``<table>_quarantine``.
 
     The file is parsed once into a staging table; both outputs are split from it. Returns the

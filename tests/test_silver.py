@@ -238,3 +238,14 @@ def test_resolver_calls_respect_a_global_minimum_delay(spark, tmp_path):
     assert len(times) == 24
     gaps = [b - a for a, b in zip(times, times[1:])]
     assert min(gaps) >= 0.045, min(gaps)
+
+
+def test_line_spanning_records_are_detected(spark, tmp_path):
+    one = tmp_path / "one.csv"
+    one.write_bytes(CSV_TEXT.encode("latin-1"))
+    flat = tmp_path / "flat.csv"
+    flat.write_bytes('A;B\r\n1;"x;""y"""\r\n2;\r\n'.encode("latin-1"))
+    assert csv.spans_lines(spark, str(one)) is True
+    assert csv.spans_lines(spark, str(flat)) is False
+    assert [tuple(r) for r in csv.read_registry_csv(spark, str(flat)).collect()] == [
+        ("1", 'x;"y"'), ("2", None)]
