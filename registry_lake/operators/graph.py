@@ -1,20 +1,12 @@
-"""Connected components of "shares a group" relations, without materialising pairs.
-
-Nodes belong to groups (same name in a municipality, same address, the same 2x2 block of grid
-cells...). Two nodes are linked when they share a group, and clusters are the connected
-components of those links. Instead of emitting every pair inside a group -- quadratic in the
-group's size, fatal for one hot group -- labels propagate over the bipartite node-group graph:
-
-    group label = min label of its nodes;   node label = min label of its groups
-
-Both steps are ``groupBy().min()``, which Spark pre-aggregates before the shuffle. The join that
-hands a group's label back to its members is keyed by group, so a group holding a third of all
-nodes is split first: its memberships are spread over ``salt`` sub-groups by a hash of the node,
-and one bridge node per hot group belongs to all of its sub-groups, which keeps them connected.
-Bridge ids sort after every real id, so they never become a label, and they are dropped from the
-result. The labels converge to each component's smallest node id after at most
-(diameter + 3) rounds. Each round's labels are checkpointed to the reliable checkpoint folder so
-the lineage stays short and a lost executor only recomputes one round.
+"""Connected components, from links between nodes or from groups that nodes share.
+
+Components are found by alternating stars. Every round first hangs a node's larger neighbours on
+its smallest neighbour, then does the same with its smaller ones; links turn into stars around each
+component's smallest node, and a chain of n nodes takes about log n rounds. Both steps are a
+``min`` per node, which Spark aggregates before the shuffle, and a join that hands it back, whose
+hot keys adaptive execution splits. Nothing is paired within a group and nothing is collected.
+Each round is checkpointed to the reliable checkpoint folder, so the lineage stays short and a
+lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -22,58 +14,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registry_lake.sources.tables import bounded_dimension
-
-# Prefix of bridge node ids: the largest code point, so a bridge never wins a min().
-BRIDGE = "\U0010ffff"
-
-
-def split_hot_groups(edges: DataFrame, hot_size: int, salt: int) -> DataFrame:
-    """Spread the members of groups larger than ``hot_size`` over ``salt`` bridged sub-groups."""
-    sizes = edges.groupBy("group").agg(F.count(F.lit(1)).alias("_n"))
-    hot = bounded_dimension(
-        sizes.where(F.col("_n") > hot_size).select(F.col("group").alias("_hot")), 1_000_000
-    )
-    marked = edges.join(hot, F.col("group") == F.col("_hot"), "left")
-    sub = F.concat(F.col("group"), F.lit("\u0000"), F.pmod(F.hash("node"), F.lit(salt)).cast("string"))
-    members = marked.select(
-        "node", F.when(F.col("_hot").isNotNull(), sub).otherwise(F.col("group")).alias("group")
-    )
-    bridges = marked.where(F.col("_hot").isNotNull()).select("group").distinct().select(
-        F.concat(F.lit(BRIDGE), F.col("group")).alias("node"),
-        F.explode(F.transform(
-            F.sequence(F.lit(0), F.lit(salt - 1)),
-            lambda i: F.concat(F.col("group"), F.lit("\u0000"), i.cast("string")),
-        )).alias("group"),
-    )
-    return members.unionByName(bridges)
-
-
-def connected_components(memberships: DataFrame, node: str = "node", group: str = "group",
-                         max_rounds: int = 100, hot_size: int = 100_000, salt: int = 64
+from registry_lake.sources.lake import checkpoint_root
+
+
+def _hang(links: DataFrame) -> DataFrame:
+    """Each link (a, b) with the smallest b of its a, as ``low``."""
+    return links.join(links.groupBy("a").agg(F.min("b").alias("low")), "a")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return _hang(both).where("b > a").select(
+        F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    pairs = F.array(F.struct(F.col("a"), F.col("low").alias("b")),
+                    F.struct(F.col("b").alias("a"), F.col("low").alias("b")))
+    return _hang(links).select(F.inline(pairs)).where("a > b").distinct()
+
+
+def link_components(links: DataFrame, left: str = "left", right: str = "right") -> DataFrame:
+    """``(node, component)`` for every node that a link joins to another one.
+
+    ``component`` is the smallest node that can be reached. Links may repeat and point either way;
+    those with a null end or from a node to itself are ignored.
+    """
+    checkpoint_root(links.sparkSession)
+    links = links.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b")).where(
+        F.col(left) != F.col(right)).distinct().checkpoint()
+    before, state = None, (F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")))
+    while (now := links.agg(*state).first()) != before:
+        before = now
+        links = _small_star(_large_star(links)).checkpoint()
+    # Only stars are left: each node but the smallest has one link, to the smallest.
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def connected_components(memberships: DataFrame, node: str = "node", group: str = "group"
                          ) -> DataFrame:
     """``(node, component)`` for every node of ``memberships(node, group)``.
 
-    ``component`` is the smallest node id connected to the node. Groups with more than
-    ``hot_size`` members are split into ``salt`` bridged sub-groups first.
+    Nodes are linked when they share a group: each is linked to its group's smallest node, so a
+    group of any size gives as many links as it has members. ``component`` is the smallest node
+    connected to the node, itself included.
     """
-    edges = memberships.select(F.col(node).alias("node"), F.col(group).alias("group")).distinct()
-    edges = split_hot_groups(edges, hot_size, salt).checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        group_label = (
-            edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
-        )
-        updated = (
-            edges.join(group_label, "group").groupBy("node").agg(F.min("glabel").alias("new"))
-            .join(labels, "node")
-            .select("node", F.least("new", "label").alias("label"),
-                    (F.col("new") < F.col("label")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels.where(~F.col("node").startswith(BRIDGE)).withColumnRenamed(
-                "node", node).withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    checkpoint_root(memberships.sparkSession)
+    members = memberships.select(F.col(node).alias("node"), F.col(group).alias("group")).distinct(
+    ).checkpoint()
+    shared = members.groupBy("group").agg(F.min("node").alias("hub"), F.max("node").alias("last")
+                                          ).where("hub < last")
+    found = link_components(members.join(shared, "group").select("node", "hub"), "node", "hub")
+    return members.select("node").distinct().join(found, "node", "left").select(
+        F.col("node").alias(node), F.coalesce("component", "node").alias("component"))

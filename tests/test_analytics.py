@@ -153,17 +153,22 @@ def test_hotspots_cover_dense_cells(spark, sf001):
     assert {c.concentration for c in clusters} <= {"high", "medium", "low"}
 
 
-def test_components_split_hot_groups_exactly(spark):
+def test_components_of_a_long_chain(spark):
+    from registry_lake.operators.graph import link_components
+
+    chain = spark.range(1000).selectExpr("id AS left", "id + 1 AS right")
+    odd = spark.createDataFrame([(None, 5), (7, 7), (2000, 2001), (2001, 2000)], "left long, right long")
+    found = {r.node: r.component for r in link_components(chain.unionByName(odd)).collect()}
+    assert found == {i: 0 for i in range(1001)} | {2000: 2000, 2001: 2000}
+
+
+def test_components_of_shared_groups(spark):
     from registry_lake.operators.graph import connected_components
 
-    # Made-up memberships: one hot group of 60 nodes, a chain across small groups, a loner.
-    rows = [(f"n{i:03d}", "hot") for i in range(60)]
-    rows += [("n059", "g1"), ("x1", "g1"), ("x1", "g2"), ("x2", "g2"), ("y1", "solo")]
-    df = spark.createDataFrame(rows, "node string, group string")
-    plain = {r.node: r.component for r in connected_components(df, hot_size=10**9).collect()}
-    split = {r.node: r.component for r in connected_components(df, hot_size=10, salt=4).collect()}
-    assert plain == split
-    assert split["x2"] == "n000" and split["y1"] == "y1" and len(split) == 63
+    rows = [(f"n{i:03}", "hot") for i in range(50)] + [("n007", "g"), ("x", "g"), ("alone", "h")]
+    df = spark.createDataFrame(rows + rows[:3], "node string, group string")
+    found = {r.node: r.component for r in connected_components(df).collect()}
+    assert found == {n: "alone" if n == "alone" else "n000" for n, _ in rows}
 
 
 def test_history_grows_one_snapshot_at_a_time(spark, odd):
