@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_lake.llm import bpe, language, packing, shards, simhash, token_spans
+from registry_lake.llm import bpe, language, packing, repeats, shards, simhash, token_spans
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -27,6 +27,12 @@ def section_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_spans.count_tokens(_table(spark, tables_dir, "documents"), ["source", "text"])
 
 
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur elsewhere."""
+    return repeats.remove_repeats(_table(spark, tables_dir, "documents")).withColumn(
+        "kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def held_out(key: str = "doc_id") -> Column:
     """A fixed quarter of the documents, on which language identification is tested."""
     return F.crc32(F.col(key).cast("string")) % 4 == 2

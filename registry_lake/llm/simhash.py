@@ -61,27 +61,50 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", words
     return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, fingerprint long")
 
 
-def flips(radius: int) -> tuple[list[int], list[int]]:
-    """Bit masks that fingerprints with an odd and with an even number of ones emit."""
+def flips(radius: int, bits: int = BITS) -> tuple[list[int], list[int]]:
+    """Bit masks that values with an odd and with an even number of ones emit."""
     near, far = radius // 2, radius - radius // 2
-    signed = lambda bits: sum(1 << b for b in bits) - ((1 << BITS) if BITS - 1 in bits else 0)
-    odd = [signed(c) for n in range(near + 1) for c in combinations(range(BITS), n)]
-    halves = (range(BITS // 2), range(BITS // 2, BITS)) if far > near else ()
+    signed = lambda places: sum(1 << b for b in places) - ((1 << BITS) if BITS - 1 in places else 0)
+    odd = [signed(c) for n in range(near + 1) for c in combinations(range(bits), n)]
+    halves = (range(bits // 2), range(bits // 2, bits)) if far > near else ()
     return odd, odd + [signed(c) for half in halves for c in combinations(half, far)]
 
 
+def _variants(values: DataFrame, radius: int, bits: int = BITS) -> DataFrame:
+    """Every row once for each ``variant`` of its ``value``, with the number of bits ``flipped``."""
+    odd, even = (F.lit(masks) for masks in flips(radius, bits))
+    masks = F.when(F.bit_count("value") % 2 == 0, even).otherwise(odd)
+    return values.withColumn("mask", F.explode(masks)).withColumns({
+        "variant": F.col("value").bitwiseXOR(F.col("mask")), "flipped": F.bit_count("mask"),
+    }).drop("value", "mask")
+
+
+def not_alone(nodes: DataFrame, radius: int = 3) -> DataFrame:
+    """The ``nodes`` that may have a near one, at a fraction of the cost of finding it.
+
+    One 32-bit half of two near fingerprints differs in half the radius at most, so the same
+    hashing over halves tells which fingerprints are alone. Up to some hundred million
+    fingerprints, that is nearly all that have no near duplicate.
+    """
+    half = F.explode(F.array(*(F.struct(F.lit(i).alias("half"), F.expr(
+        f"shiftrightunsigned(fingerprint, {32 * i}) & 4294967295L").alias("value")) for i in (0, 1))))
+    keys = _variants(nodes.select("node", half.alias("half")).select("node", "half.*"), radius // 2, BITS // 2)
+    group = Window.partitionBy("half", "variant").orderBy("node")
+    met = keys.select("node", (F.lag("node").over(group).isNotNull() | F.lead("node").over(group).isNotNull()
+                               ).alias("met")).where("met").select("node").distinct()
+    return nodes.join(met, "node", "left_semi")
+
+
 def near_links(nodes: DataFrame, radius: int = 3) -> DataFrame:
     """Links (``left``, ``right``) that connect all ``nodes`` within ``radius`` bits.
 
     ``nodes`` has distinct values of ``fingerprint`` and an id ``node``. Two near nodes are linked
     directly or through others that are near, too.
     """
-    odd, even = (F.lit(masks) for masks in flips(radius))
-    variants = nodes.select(
-        "node", "fingerprint",
-        F.explode(F.when(F.bit_count("fingerprint") % 2 == 0, even).otherwise(odd)).alias("mask"),
-    ).select("node", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"),
-             F.bit_count("mask").alias("flipped"))
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A row becomes a thousand, so even small input is spread over all tasks.
+    spread = not_alone(nodes.repartition(tasks, "node"), radius).repartition(tasks, "node")
+    variants = _variants(spread.select("node", F.col("fingerprint").alias("value")), radius)
     group = Window.partitionBy("variant").orderBy("flipped", "node")
     hub = F.first(F.struct("node", "flipped")).over(group)
     # Flips add up to the distance at most, so this verifies a colliding pair.
