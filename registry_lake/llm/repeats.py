@@ -34,6 +34,8 @@ SLICE = 1 << 18
 SORT_BYTES = 1 << 22
 SHALLOW = 16
 BASE = np.uint64(0x9E3779B97F4A7C15)
+# Stands for a null key, so that joins on the key need no filter and share one shuffle of the texts.
+NO_KEY = -(1 << 63)
 RUN_SCHEMA = "anchor long, content long, doc_id long, start long, windows int"
 
 
@@ -101,7 +103,7 @@ def find_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             columns = [anchor.view(np.int64), content.view(np.int64), *rest[:2], rest[2].astype(np.int32)]
             yield pa.record_batch(list(map(pa.array, columns)), names)
 
-    return docs.where("doc_id IS NOT NULL").mapInArrow(run, RUN_SCHEMA)
+    return docs.where(F.col("doc_id") != NO_KEY).mapInArrow(run, RUN_SCHEMA)
 
 
 def repeated_suffixes(texts: list[bytes], length: int = LENGTH) -> list[np.ndarray]:
@@ -182,17 +184,20 @@ def _sort_runs(length: int):
     return run
 
 
-def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Spans (``doc_id``, ``begin``, ``end``) that cover every repeated string of ``texts``."""
+def repeated_spans(docs: DataFrame, texts: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Spans (``doc_id``, ``begin``, ``end``) that cover every repeated string of ``docs``.
+
+    ``texts`` are the same rows, partitioned by ``doc_id``.
+    """
     order = Window.partitionBy("anchor").orderBy("content", "doc_id", "start")
     everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before, after = F.lag("content").over(order), F.lead("content").over(order)
-    marked = find_runs(texts, length).withColumns({
+    marked = find_runs(docs, length).withColumns({
         "new": F.coalesce(before != F.col("content"), F.lit(True)),
         "last": F.coalesce(after != F.col("content"), F.lit(True)),
         "partly": F.first("content").over(everything) != F.last("content").over(everything),
     }).where("NOT (new AND last) OR partly")
-    spark = texts.sparkSession
+    spark = docs.sparkSession
     path = fresh_dir(spark, "repeated-runs")
     marked.write.parquet(path)
     marked = spark.read.parquet(path)
@@ -222,9 +227,10 @@ def cut(data: bytes, found: list[dict] | None) -> tuple[bytes, int]:
 def _cut_repeats(docs: DataFrame, key: str, text: str, length: int) -> DataFrame:
     """All rows with their text cut, counts of what went, and the other columns as ``record``."""
     others = F.struct(F.lit(0).alias("_"), *(F.col(c) for c in docs.columns if c not in (key, text)))
-    texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"), others.alias("record")
-                        ).repartition("doc_id")
-    found = repeated_spans(texts, length).groupBy("doc_id").agg(
+    id_ = F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("doc_id")
+    rows = docs.select(id_, F.col(text).alias("text"), others.alias("record"))
+    texts = rows.repartition("doc_id")
+    found = repeated_spans(rows.select("doc_id", "text"), texts, length).groupBy("doc_id").agg(
         F.collect_list(F.struct("begin", "end")).alias("found"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,7 +249,8 @@ def _cut_repeats(docs: DataFrame, key: str, text: str, length: int) -> DataFrame
 
     record = texts.schema["record"].dataType.simpleString()
     return texts.join(found, "doc_id", "left").mapInArrow(
-        run, f"doc_id long, record {record}, text string, kept binary, n_bytes long, n_removed long, n_spans long")
+        run, f"doc_id long, record {record}, text string, kept binary, n_bytes long, n_removed long, n_spans long"
+    ).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_KEY)))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH
