@@ -99,3 +99,10 @@ def predict_language(docs: DataFrame, samples: dict[str, bytes], key: str = "doc
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, {PREDICTION_SCHEMA}")
+
+
+def keep_identified(docs: DataFrame, samples: dict[str, bytes], key: str = "doc_id",
+                    text: str = "text", min_margin: float = MIN_MARGIN) -> DataFrame:
+    """The rows of ``docs`` whose language is clear, all columns unchanged."""
+    accepted = predict_language(docs, samples, key, text, min_margin).where("accepted").select(key)
+    return docs.join(accepted, key, "left_semi").select(docs.columns)

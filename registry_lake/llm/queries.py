@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_lake.llm import bpe, language, packing, repeats, shards, simhash, token_spans
+from registry_lake.llm import (
+    bpe,
+    collisions,
+    cover_tree,
+    language,
+    packing,
+    repeats,
+    shards,
+    simhash,
+    token_spans,
+    warc,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,6 +33,11 @@ def packed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
         "ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as read back from compressed web archives, without its payload."""
+    return warc.archive_pages(spark, _table(spark, tables_dir, "pages")).drop("payload", "url")
+
+
 def section_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of each document's source tag and of each line of its text."""
     return token_spans.count_tokens(_table(spark, tables_dir, "documents"), ["source", "text"])
@@ -64,3 +80,13 @@ def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record.doc_id", shards.record_size("record.text").alias("size"),
         F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth one."""
+    return cover_tree.top_products(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five vectors near to every fiftieth one by cosine, found approximately."""
+    return collisions.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)

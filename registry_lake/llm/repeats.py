@@ -36,7 +36,7 @@ SHALLOW = 16
 BASE = np.uint64(0x9E3779B97F4A7C15)
 # Stands for a null key, so that joins on the key need no filter and share one shuffle of the texts.
 NO_KEY = -(1 << 63)
-RUN_SCHEMA = "anchor long, content long, doc_id long, start long, windows int"
+RUN_SCHEMA = "anchor long, content long, doc_id long, start long, windows int, copy int"
 
 
 def _powers(n: int, base: int) -> np.ndarray:
@@ -86,7 +86,11 @@ def runs(data: np.ndarray, hasher: Hasher, length: int = LENGTH) -> tuple[np.nda
 
 
 def find_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """The runs of every document (``doc_id``, ``text``) of at least ``length`` bytes."""
+    """The runs of every document (``doc_id``, ``text``) of at least ``length`` bytes.
+
+    ``copy`` is 0 for a run whose content is new to its batch of documents. Of several equal ones
+    the first has 1 and the others have numbers from 2 on: they are known to repeat.
+    """
     names = [c.split()[0] for c in RUN_SCHEMA.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,8 +103,12 @@ def find_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     anchor, content, first, windows = runs(data[begin:begin + SLICE + length - 1], hasher, length)
                     for part, values in zip(parts, (anchor, content, np.full(len(first), id_), first + begin, windows)):
                         part.append(values)
-            anchor, content, *rest = map(np.concatenate, parts)
-            columns = [anchor.view(np.int64), content.view(np.int64), *rest[:2], rest[2].astype(np.int32)]
+            anchor, content, ids, starts, windows = map(np.concatenate, parts)
+            _, first, which, times = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
+            copy = np.where(times[which] > 1, np.arange(2, len(content) + 2), 0)
+            copy[first[times > 1]] = 1
+            columns = [anchor.view(np.int64), content.view(np.int64), ids, starts, windows.astype(np.int32),
+                       copy.astype(np.int32)]
             yield pa.record_batch(list(map(pa.array, columns)), names)
 
     return docs.where(F.col("doc_id") != NO_KEY).mapInArrow(run, RUN_SCHEMA)
@@ -189,19 +197,21 @@ def repeated_spans(docs: DataFrame, texts: DataFrame, length: int = LENGTH) -> D
 
     ``texts`` are the same rows, partitioned by ``doc_id``.
     """
-    order = Window.partitionBy("anchor").orderBy("content", "doc_id", "start")
+    # Known copies need no comparison: groups of their own keep common passages from piling up.
+    group = F.when(F.col("copy") > 1, F.col("copy")).otherwise(0)
+    order = Window.partitionBy("anchor", group).orderBy("content", "doc_id", "start")
     everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before, after = F.lag("content").over(order), F.lead("content").over(order)
     marked = find_runs(docs, length).withColumns({
         "new": F.coalesce(before != F.col("content"), F.lit(True)),
         "last": F.coalesce(after != F.col("content"), F.lit(True)),
         "partly": F.first("content").over(everything) != F.last("content").over(everything),
-    }).where("NOT (new AND last) OR partly")
+    }).withColumn("whole", F.expr("copy > 0 OR NOT (new AND last)")).where("whole OR partly")
     spark = docs.sparkSession
     path = fresh_dir(spark, "repeated-runs")
     marked.write.parquet(path)
     marked = spark.read.parquet(path)
-    whole = marked.where("NOT (new AND last)").select(
+    whole = marked.where("whole").select(
         "doc_id", F.col("start").alias("begin"), (F.col("start") + F.col("windows") + length - 1).alias("end"))
     # One run of each content is enough to compare the others with.
     wanted = marked.where("new AND partly").select("anchor", "doc_id", "start", "windows")
