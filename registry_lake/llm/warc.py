@@ -27,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[filesystem.__module__])
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 64 * 1024
 # The dictionary is built from an archive's first records, as many as hold this many bytes.
-SAMPLE_BYTES = 8 * 1024 * 1024
+SAMPLE_BYTES = 2 * 1024 * 1024
 ARCHIVE_BYTES = 1024 ** 3
 # Shorter payloads are stored again rather than referred to.
 SMALLEST_REVISIT = 100
@@ -75,7 +75,7 @@ def _write_archive(folder: str, records: Iterator[bytes]) -> tuple[str, int, int
         return None
     dictionary = build_dictionary(sample)
     data = dictionary.as_bytes()
-    dictionary.precompute_compress(level=9)
+    dictionary.precompute_compress(level=3)
     compressor = zstd.ZstdCompressor(dict_data=dictionary, write_checksum=True)
     # A name of its own for each attempt: a task that runs again never meets its old file.
     path = f"{folder}/pages-{uuid.uuid4().hex}.warc.zst"

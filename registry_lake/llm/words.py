@@ -32,10 +32,10 @@ def _class(kind: str, below: int = 0x110000) -> str:
 
 # Python's own tables are closest to the splitter's; a few letters of the newest scripts differ.
 ANY_SCRIPT = regex.compile(SPLIT.format(L=_class("L"), N=_class("N"), S=r"\s"))
-# Below U+0300 (but for the dotted capital I) composition changes nothing and lower-casing maps
-# one character to one, so Latin text takes the faster standard regex.
-LATIN = re.compile(SPLIT.format(L=_class("L", 0x300), N=_class("N", 0x300), S=r"\t-\r \x85\xa0"))
-BEYOND_LATIN = re.compile("[İ̀-\U0010ffff]")
+# Below U+0180 (but for the dotted capital I) composition changes nothing and lower-casing maps one
+# character to one, so most Latin text takes the faster standard regex.
+LATIN = re.compile(SPLIT.format(L=_class("L", 0x180), N=_class("N", 0x180), S=r"\t-\r \x85\xa0"))
+BEYOND_LATIN = re.compile("[\u0130\u0180-\U0010ffff]")
 
 
 def split_words(text: str) -> list[str]:
