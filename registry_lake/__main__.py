@@ -1,7 +1,7 @@
 """Command-line runner, for ``spark-submit`` or ``python -m registry_lake``.
 
-    python -m registry_lake refresh LANDING_ROOT LAKE_DIR [--as-of YYYY-MM-DD]
-    python -m registry_lake run JOB TABLES_DIR OUTPUT [--period YYYYMM]
+    python -m registry_lake refresh LANDING_ROOT LAKE_DIR --as-of YYYY-MM-DD --resolver MODULE:NAME
+    python -m registry_lake run JOB TABLES_DIR OUTPUT [--period YYYYMM] [--resolver MODULE:NAME]
     python -m registry_lake list
 
 ``run`` executes one job over the Parquet tables in TABLES_DIR and writes its result to OUTPUT
@@ -12,12 +12,14 @@ master, memory and ``spark.checkpoint.dir`` are whatever ``spark-submit`` config
 from __future__ import annotations
 
 import argparse
+import importlib
 import inspect
 import sys
 
 from registry_lake.plans import (
     analytics,
     bronze,
+    citizens,
     conform,
     gold,
     landing,
@@ -27,7 +29,7 @@ from registry_lake.plans import (
     steps,
 )
 
-JOB_MODULES = (gold, analytics, conform, quality, silver, landing, models, bronze, steps)
+JOB_MODULES = (gold, citizens, analytics, conform, quality, silver, landing, models, bronze, steps)
 
 
 def _jobs() -> dict:
@@ -43,18 +45,27 @@ def _jobs() -> dict:
     return jobs
 
 
+def load_resolver(name: str):
+    """The geocoding resolver ``module:name``; a class is called without arguments."""
+    module, _, attribute = name.partition(":")
+    found = getattr(importlib.import_module(module), attribute)
+    return found() if inspect.isclass(found) else found
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="registry_lake", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
     refresh = sub.add_parser("refresh", help="run the monthly refresh, archive to silver")
     refresh.add_argument("landing_root")
     refresh.add_argument("lake_dir")
-    refresh.add_argument("--as-of", default=None)
+    refresh.add_argument("--as-of", required=True)
+    refresh.add_argument("--resolver", required=True, help="geocoding service to call, as module:name")
     run = sub.add_parser("run", help="run one job and write its result as Parquet")
     run.add_argument("job")
     run.add_argument("tables_dir")
     run.add_argument("output")
     run.add_argument("--period", default=None)
+    run.add_argument("--resolver", default=None)
     sub.add_parser("list", help="list the jobs")
     args = parser.parse_args(argv)
 
@@ -65,20 +76,27 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name}: {doc[0] if doc else ''}")
         return 0
 
+    if args.command == "run":
+        if args.job not in jobs:
+            parser.error(f"unknown job {args.job!r}; see 'list'")
+        if "resolver" in inspect.signature(jobs[args.job]).parameters and not args.resolver:
+            parser.error(f"{args.job} looks places up: name the service with --resolver module:name")
+
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"registry_lake {args.command}").getOrCreate()
     if args.command == "refresh":
         from registry_lake.plans import medallion
 
-        medallion.refresh(spark, args.landing_root, args.lake_dir, args.as_of).show(truncate=False)
+        medallion.refresh(spark, args.landing_root, args.lake_dir, args.as_of,
+                          load_resolver(args.resolver)).show(truncate=False)
         return 0
-    if args.job not in jobs:
-        parser.error(f"unknown job {args.job!r}; see 'list'")
     job = jobs[args.job]
     kwargs = {}
     if args.period is not None and "period" in inspect.signature(job).parameters:
         kwargs["period"] = args.period
+    if "resolver" in inspect.signature(job).parameters:
+        kwargs["resolver"] = load_resolver(args.resolver)
     job(spark, args.tables_dir, **kwargs).write.mode("overwrite").parquet(args.output)
     return 0
 

@@ -23,7 +23,7 @@ def standardize_text(c: Column | str) -> Column:
 def blank(c: Column | str) -> Column:
     """True when the text is non-NULL and empty or only spaces, tabs or no-break spaces."""
     c = F.col(c) if isinstance(c, str) else c
-    return c.isNotNull() & (F.regexp_replace(c, "[ \t ]", "") == "")
+    return c.isNotNull() & ~c.rlike("[^ \t ]")
 
 
 def missing(c: Column | str) -> Column:

@@ -24,8 +24,6 @@ from registry_lake.operators.snapshots import latest_per_key
 from registry_lake.registry import LANDED_AT, SERVICE, STATE_LETTERS, UNIT, UNIT_TYPE, UNKNOWN
 from registry_lake.sources.tables import bounded_dimension
 
-MAX_CODES = 100_000
-
 
 def _share(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
@@ -34,12 +32,9 @@ def _share(part: Column, whole: Column) -> Column:
 def _codes_array(codes: DataFrame, column: str, alias: str) -> Column:
     """Sorted distinct values of a lookup column, as one array (scalar subquery).
 
-    Used to list every (area, code) pair where a report must show pairs with no rows. The lookup
-    is checked to be bounded first, so the array never grows with the fact tables.
+    Used to list every (area, code) pair where a report must show pairs with no rows. It grows with
+    the lookup, never with the fact tables.
     """
-    n = codes.select(column).distinct().limit(MAX_CODES + 1).count()
-    if n > MAX_CODES:
-        raise ValueError(f"{column} has more than {MAX_CODES} codes; not a lookup table")
     return codes.select(F.sort_array(F.collect_set(column)).alias(alias)).scalar()
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from registry_lake.sources.tables import bounded_dimension
+
 # The per-task summaries below run in executors' Python workers; ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -36,90 +39,64 @@ def approx_quantiles(df: DataFrame, group: str, value: str, quantiles=(0.5, 0.9,
     return df.groupBy(group).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
 
 
-def _misra_gries(column: str, k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        n = 0
-        for pdf in batches:
-            n += len(pdf)
-            for item, c in pdf[column].value_counts(dropna=False).items():
-                counters[item] = counters.get(item, 0) + int(c)
-            if len(counters) > k:
-                # Mergeable Misra-Gries: subtract the (k+1)-th largest counter, keep positives.
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {i: c - cut for i, c in counters.items() if c > cut}
-        items = list(counters)
-        yield pd.DataFrame({
-            "item": pd.array([None if pd.isna(i) else str(i) for i in items] + [None],
-                             dtype="string"),
-            "count": pd.array([counters[i] for i in items] + [0], dtype="int64"),
-            "rows": pd.array([0] * len(items) + [n], dtype="int64"),
-            "is_total": [False] * len(items) + [True],
-        })
-    return summarise
-
-
-def frequent_items(df: DataFrame, column: str, support: float, k: int = 10_000) -> DataFrame:
+def frequent_items(df: DataFrame, column: str, support: float, k: int = 1_000,
+                   tracked: int = 10_000) -> DataFrame:
     """Values holding at least ``support`` of all rows, with approximate row counts, in one pass.
 
-    Each task keeps a Misra-Gries summary of at most ``k`` counters; summaries are merged by
-    summing. A merged counter underestimates its value's count by at most ``N / (k + 1)``, so
-    every value with share ``>= support`` is reported, no value below
-    ``support - 1 / (k + 1)`` is, and each count is within ``N / (k + 1)`` of the truth.
+    The sketch tracks ``tracked`` values, so a count is off by about ``1 / tracked`` of the rows at
+    most, and up to that many distinct values are counted exactly.
     """
-    summaries = df.select(column).mapInPandas(
-        _misra_gries(column, k), "item string, count long, rows long, is_total boolean"
-    )
-    merged = summaries.groupBy("item", "is_total").agg(
-        F.sum("count").alias("count"), F.sum("rows").alias("rows")
-    )
-    total = merged.where("is_total").select(F.sum("rows")).scalar()
-    slack = total / F.lit(k + 1)
-    return merged.where(~F.col("is_total")).where(
-        F.col("count") >= F.lit(support) * total - slack
-    ).select(F.col("item"), F.col("count").cast("double").alias("approx_rows"))
+    top = df.agg(F.expr(f"approx_top_k(`{column}`, {k}, {tracked})").alias("top"), F.count(F.lit(1)).alias("rows"))
+    return top.select("rows", F.inline("top")).where(F.col("count") >= support * F.col("rows")).select(
+        "item", F.col("count").cast("double").alias("approx_rows"))
+
 
+def _gram(rows: range, columns: range):
+    """Partial counts of entities that hold both an item of ``rows`` and one of ``columns``."""
+    def incidence(codes: pd.Series, of: range) -> np.ndarray:
+        x = np.zeros((len(codes), len(of)), dtype=np.float32)
+        entity = np.repeat(np.arange(len(codes)), codes.map(len).to_numpy())
+        item = np.concatenate([*codes.to_numpy(), np.zeros(0)]).astype(np.int64)
+        inside = (item >= of.start) & (item < of.stop)
+        x[entity[inside], item[inside] - of.start] = 1.0
+        return x
 
-def _gram(n_codes: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gram = np.zeros((n_codes, n_codes), dtype=np.int64)
+        gram = np.zeros((len(rows), len(columns)), dtype=np.int64)
         for pdf in batches:
-            codes = pdf["codes"]
-            lengths = codes.map(len).to_numpy()
-            x = np.zeros((len(pdf), n_codes), dtype=np.float32)
-            if lengths.sum():
-                rows = np.repeat(np.arange(len(pdf)), lengths)
-                x[rows, np.concatenate(codes.to_numpy()).astype(np.int64)] = 1.0
-            gram += np.rint(x.T @ x).astype(np.int64)
-        a, b = np.nonzero(np.triu(gram))
-        yield pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32),
-                            "n": gram[a, b]})
+            gram += np.rint(incidence(pdf["codes"], rows).T @ incidence(pdf["codes"], columns)).astype(np.int64)
+        a, b = np.nonzero(gram)
+        a, b, n = a + rows.start, b + columns.start, gram[a, b]
+        upper = a <= b
+        yield pd.DataFrame({"a": a[upper].astype(np.int32), "b": b[upper].astype(np.int32), "n": n[upper]})
     return summarise
 
 
-MAX_CODES = 2048
+# Items whose counts a task holds as one square block.
+BLOCK_CODES = 2048
 
 
 def cooccurrence_counts(pairs: DataFrame, entity: str, item: str) -> DataFrame:
     """Co-occurrence counts of items over entities, as the upper triangle of ``X^T X``.
 
-    ``pairs`` holds distinct (entity, item) pairs. Items are numbered in text order (a bounded
-    code list, checked); each task multiplies its own 0/1 entity-by-item block and emits at most
-    ``codes^2 / 2`` partial counts, which a ``groupBy`` sums. No entity's item pairs are ever
+    ``pairs`` holds distinct (entity, item) pairs. Items are numbered in text order; each task
+    multiplies its own 0/1 entity-by-item matrix, block by block where there are more than
+    ``BLOCK_CODES`` items, and emits partial counts, which a ``groupBy`` sums. No entity's item pairs are ever
     listed. Output ``(item_a, item_b, n)`` with ``item_a <= item_b``; the diagonal holds each
     item's entity count.
     """
     codes = pairs.select(item).distinct()
-    n_codes = codes.limit(MAX_CODES + 1).count()
-    if n_codes > MAX_CODES:
-        raise ValueError(f"more than {MAX_CODES} distinct {item} values; not a code list")
-    numbered = F.broadcast(codes.withColumn(
+    n_codes = codes.count()
+    numbered = bounded_dimension(codes.withColumn(
         "_idx", (F.row_number().over(Window.orderBy(item)) - 1).cast("int")
     ))
     per_entity = pairs.join(numbered, item).groupBy(entity).agg(
         F.collect_list("_idx").alias("codes")
     )
-    partial = per_entity.select("codes").mapInPandas(_gram(n_codes), "a int, b int, n long")
+    blocks = [range(i, min(i + BLOCK_CODES, n_codes)) for i in range(0, max(n_codes, 1), BLOCK_CODES)]
+    partial = reduce(DataFrame.unionByName, (
+        per_entity.select("codes").mapInPandas(_gram(rows, columns), "a int, b int, n long")
+        for i, rows in enumerate(blocks) for columns in blocks[i:]))
     sums = partial.groupBy("a", "b").agg(F.sum("n").alias("n"))
     name_a = numbered.select(F.col("_idx").alias("a"), F.col(item).alias("item_a"))
     name_b = numbered.select(F.col("_idx").alias("b"), F.col(item).alias("item_b"))

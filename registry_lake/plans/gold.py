@@ -470,8 +470,8 @@ def availability_matrix(spark: SparkSession, tables_dir: str, period: str | None
     column per macro-region of the state table plus ``UNKNOWN``, in alphabetical order.
     """
     s = Snapshot(spark, tables_dir, period)
-    # The pivot columns come from the state lookup: a handful of regions, checked bounded.
-    regions = sorted({r[0] for r in s.tables.tb_estado.select(REGION).distinct().limit(1000)
+    # The pivot columns come from the state lookup: one for each region there is.
+    regions = sorted({r[0] for r in s.tables.tb_estado.select(REGION).distinct()
                       .collect() if r[0] is not None} | {UNKNOWN})
     counts = gold.service_distribution(s.located(), s.offers)
     codes = s.tables.tb_servico_especializado.select(F.col("CO_SERVICO").alias("service_code"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake.operators.snapshots import latest_period
-from registry_lake.registry import FILE_MANIFEST
+from registry_lake.registry import ARCHIVES_DIR, FILE_MANIFEST
 from registry_lake.sources import landing
 from registry_lake.sources.tables import Tables
 
@@ -88,9 +88,10 @@ FROM m LEFT JOIN firsts USING (logical_name)
 """
 
 
-def late_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def late_snapshot_files(spark: SparkSession, tables_dir: str, archives_dir: str = ARCHIVES_DIR
+                        ) -> DataFrame:
     """Archive files that landed after an archive of a later month: corrections to reprocess."""
-    return landing.late_archives(Tables(spark, tables_dir).landing_files)
+    return landing.late_archives(Tables(spark, tables_dir).landing_files, archives_dir)
 
 
 LATE_SNAPSHOT_FILES_SQL = """

@@ -59,10 +59,9 @@ def route_extracted(spark: SparkSession, manifest: DataFrame, period: str) -> di
 
 
 def refresh(spark: SparkSession, landing_root: str, lake_dir: str,
-            as_of: str | dt.date | None = None, resolver: geo.Resolver | None = None
-            ) -> DataFrame:
+            as_of: str | dt.date, resolver: geo.Resolver) -> DataFrame:
     """Run the whole monthly refresh; returns (table_name, row_count) per silver table written."""
-    as_of_col = F.to_date(F.lit(str(as_of))) if as_of is not None else F.current_date()
+    as_of_col = F.to_date(F.lit(str(as_of)))
     listing = landing.list_files(spark, landing_root)
     chosen, manifest = unpack_snapshot(spark, listing, as_of_col, f"{lake_dir}/landing")
     routed = route_extracted(spark, manifest, chosen["period"])

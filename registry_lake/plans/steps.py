@@ -107,14 +107,15 @@ def derived_dates(spark: SparkSession, tables_dir: str, period: str | None = Non
     })
 
 
-def coordinate_fallback(spark: SparkSession, tables_dir: str, period: str | None = None,
-                        lake_dir: str | None = None) -> DataFrame:
+def coordinate_fallback(spark: SparkSession, tables_dir: str, resolver: geo.Resolver,
+                        period: str | None = None, lake_dir: str | None = None) -> DataFrame:
     """Each snapshot row's coordinates before and after falling back to its municipality's.
 
-    Municipality coordinates come from the municipality geocoding job (offline resolver).
+    Municipality coordinates come from the municipality geocoding job.
     """
     t = Tables(spark, tables_dir)
-    towns = geocode_municipalities(spark, t.tb_municipio, lake_dir or fresh_dir(spark, "lake"))
+    towns = geocode_municipalities(spark, t.tb_municipio, lake_dir or fresh_dir(spark, "lake"),
+                                   resolver)
     m = bounded_dimension(towns.select(
         F.col(MUNICIPALITY).alias("_code"), F.col("Latitude").alias("_m_lat"),
         F.col("Longitude").alias("_m_lon")))

@@ -70,3 +70,6 @@ TRACKED_ESTABLISHMENT_COLUMNS = (
     "NO_RAZAO_SOCIAL", "NO_FANTASIA", "CO_TIPO_UNIDADE", "CO_MUNICIPIO_GESTOR",
     "NU_LATITUDE", "NU_LONGITUDE", "CO_MOTIVO_DESAB",
 )
+
+# Where the registry's monthly archives land, in an inventory of the landing area.
+ARCHIVES_DIR = "/landing/registry/archives/"

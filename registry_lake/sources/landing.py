@@ -73,20 +73,15 @@ def missing_months(listing: DataFrame) -> DataFrame:
     return months.join(periods, "period", "left_anti")
 
 
-def late_archives(listing: DataFrame, archives_prefix: str | Column | None = None) -> DataFrame:
+def late_archives(listing: DataFrame, archives_prefix: str) -> DataFrame:
     """Archive entries that landed after an archive of a later month had already landed.
 
-    Entries are listing rows under the archives folder (by default the folder holding the
-    exactly named archives) whose name carries a period after ``BASE_REGISTRO_``, in any case,
+    Entries are listing rows under the archives folder whose name carries a period after ``BASE_REGISTRO_``, in any case,
     as ``yyyyMM`` or ``yyyy-MM``.
     """
-    if archives_prefix is None:
-        prefix = archives(listing).select(F.min(parent_dir("path"))).scalar()
-    else:
-        prefix = F.lit(archives_prefix) if isinstance(archives_prefix, str) else archives_prefix
     name = base_name("path")
     entries = (
-        listing.where(F.col("path").startswith(prefix) & name.rlike(ARCHIVE_PERIOD_LOOSE))
+        listing.where(F.col("path").startswith(archives_prefix) & name.rlike(ARCHIVE_PERIOD_LOOSE))
         .withColumn("period", F.concat(
             F.regexp_extract(name, ARCHIVE_PERIOD_LOOSE, 1),
             F.regexp_extract(name, ARCHIVE_PERIOD_LOOSE, 2),

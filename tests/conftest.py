@@ -15,6 +15,7 @@ TABLES = (
     "tb_estabelecimento", "rl_estab_serv_class", "rl_estab_complementar",
     "rl_estab_atend_prest_conv", "tb_municipio", "tb_estado", "tb_tipo_unidade",
     "tb_servico_especializado", "gazetteer", "landing_files",
+    "state_capitals", "municipality_population",
 )
 
 

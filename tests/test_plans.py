@@ -5,6 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+from hash_resolver import HashResolver
+
 from registry_lake.plans import analytics, conform, gold, silver
 
 
@@ -28,7 +30,7 @@ def test_flagship_prunes_columns_pushes_the_period_and_cuts_repeats_early(spark,
 
 
 def test_enrichment_broadcasts_municipalities_and_runs_no_python(spark, sf001, tmp_path):
-    municipalities = silver.municipality_geocode(spark, sf001, lake_dir=str(tmp_path))
+    municipalities = silver.municipality_geocode(spark, sf001, HashResolver(), lake_dir=str(tmp_path))
     est = spark.read.parquet(f"{sf001}/tb_estabelecimento.parquet")
     text = formatted(silver.enrich_establishments(est, municipalities))
     assert "BroadcastHashJoin" in text

@@ -6,6 +6,7 @@ import os
 import sys
 
 import pytest
+from hash_resolver import HashResolver
 from pyspark import cloudpickle
 from conftest import assert_same_rows, rows_of
 
@@ -17,24 +18,24 @@ from registry_lake.sources import csv
 
 
 def test_municipality_geocode_matches_sql(spark, sf001, tmp_path):
-    got = silver.municipality_geocode(spark, sf001, lake_dir=str(tmp_path))
+    got = silver.municipality_geocode(spark, sf001, HashResolver(), lake_dir=str(tmp_path))
     assert_same_rows(got, sf001, silver.MUNICIPALITY_GEOCODE_SQL)
 
 
 def test_establishment_enrich_matches_sql(spark, sf001, tmp_path):
-    got = silver.establishment_enrich(spark, sf001, lake_dir=str(tmp_path))
+    got = silver.establishment_enrich(spark, sf001, HashResolver(), lake_dir=str(tmp_path))
     assert_same_rows(got, sf001, silver.ESTABLISHMENT_ENRICH_SQL)
 
 
 def test_establishment_enrich_keeps_row_count_on_odd_rows(spark, odd, tmp_path):
-    got = silver.establishment_enrich(spark, odd, lake_dir=str(tmp_path))
+    got = silver.establishment_enrich(spark, odd, HashResolver(), lake_dir=str(tmp_path))
     src = spark.read.parquet(f"{odd}/tb_estabelecimento.parquet")
     latest = src.agg({"period": "max"}).first()[0]
     assert got.count() == src.where(src.period == latest).count()
     assert got.columns[0] == "CO_UNIDADE" and len(got.columns) == 25
 
 
-class CountingResolver(geo.OfflineHashResolver):
+class CountingResolver(HashResolver):
     """Offline resolver that records, in a folder, every key it is asked for."""
 
     def __init__(self, folder):
@@ -71,7 +72,7 @@ def test_geocode_never_repeats_a_cached_key(spark, sf001, tmp_path):
                                          resolver=CountingResolver(str(calls)))
     second_calls = _calls(str(calls))[len(first_calls):]
     # Only the keys that timed out the first time are asked again.
-    timeouts = [k for k, r in zip(first_calls, geo.OfflineHashResolver()(first_calls))
+    timeouts = [k for k, r in zip(first_calls, HashResolver()(first_calls))
                 if r[0] == geo.TIMEOUT]
     assert sorted(second_calls) == sorted(timeouts)
     assert rows_of(first) == rows_of(second)
@@ -79,7 +80,7 @@ def test_geocode_never_repeats_a_cached_key(spark, sf001, tmp_path):
 
 
 def test_coordinate_cascade_sources(spark, sf001, tmp_path):
-    got = silver.municipality_coordinates_resolve(spark, sf001, lake_dir=str(tmp_path))
+    got = silver.municipality_coordinates_resolve(spark, sf001, HashResolver(), lake_dir=str(tmp_path))
     counts = dict(got.groupBy("source").count().collect())
     assert set(counts) <= {"exact", "fuzzy", "resolver", "none"}
     assert sum(counts.values()) == spark.read.parquet(f"{sf001}/tb_municipio.parquet").count()
@@ -179,14 +180,14 @@ def test_geocode_outcome_counts(spark, sf001, tmp_path):
     from registry_lake.plans.silver import GEOCODE_OUTCOME_COUNTS_SQL, geocode_outcome_counts
 
     lake = str(tmp_path)
-    assert_same_rows(geocode_outcome_counts(spark, sf001, lake_dir=lake), sf001,
+    assert_same_rows(geocode_outcome_counts(spark, sf001, HashResolver(), lake_dir=lake), sf001,
                      GEOCODE_OUTCOME_COUNTS_SQL)
-    again = dict(rows_of(geocode_outcome_counts(spark, sf001, lake_dir=lake)))
+    again = dict(rows_of(geocode_outcome_counts(spark, sf001, HashResolver(), lake_dir=lake)))
     assert set(again) == {"timeout"}
 
 
 def test_coordinate_cascade_matches_sql(spark, sf001, tmp_path):
-    got = silver.municipality_coordinates_resolve(spark, sf001, lake_dir=str(tmp_path))
+    got = silver.municipality_coordinates_resolve(spark, sf001, HashResolver(), lake_dir=str(tmp_path))
     assert_same_rows(got, sf001, silver.MUNICIPALITY_COORDINATES_RESOLVE_SQL)
 
 
@@ -210,7 +211,7 @@ def test_enrichment_opt_in_modes(spark):
     assert got["c"] == ("-10.0", "-50.0", None)
 
 
-class TimedResolver(geo.OfflineHashResolver):
+class TimedResolver(HashResolver):
     """Offline resolver that records the wall-clock time of every call in a folder."""
 
     min_delay_seconds = 0.05
