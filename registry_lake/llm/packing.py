@@ -110,11 +110,16 @@ def deal_steps(sizes: list[int], step_tokens: int = STEP_TOKENS) -> list[int]:
 
 def _build(content: str) -> WordEncoder:
     tokenizer = Tokenizer.from_str(content)
-    characters = byte_characters()
+    spelling = dict(enumerate(byte_characters()))
     specials = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
     tokenize = tokenizer.model.tokenize
-    return WordEncoder(lambda word: [t.id for t in tokenize("".join(characters[b] for b in word.encode()))],
-                       specials)
+
+    def encode(word: str) -> list[int]:
+        if not (word.isascii() and word.isprintable()):
+            word = word.encode().decode("latin-1").translate(spelling)
+        return [t.id for t in tokenize(word)]
+
+    return WordEncoder(encode, specials)
 
 
 def pack_documents(docs: DataFrame, folder: str | None = None, key: str = "doc_id",

@@ -10,6 +10,7 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterable
 from itertools import groupby
 
@@ -104,8 +105,8 @@ class WordEncoder(dict):
 
     def _reset(self) -> None:
         self.clear()
-        self.ids: list[int] = []
-        self.ends = [0]
+        # Arrays that NumPy reads in place, however many words there are.
+        self.ids, self.ends = array("I"), array("q", [0])
 
     def __missing__(self, word: str) -> int:
         self.ids.extend(self.encode_word(word))
@@ -134,7 +135,7 @@ class WordEncoder(dict):
         for text in texts:
             words = self._words(text) if text else ()
             numbers.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
-        ends, ids = np.array(self.ends), np.array(self.ids, np.uint32)
+        ends, ids = np.asarray(self.ends), np.asarray(self.ids)
         words = np.concatenate(numbers) if numbers else np.zeros(0, np.int64)
         counts = ends[words + 1] - ends[words]
         upto = np.concatenate(([0], np.cumsum(counts)))
