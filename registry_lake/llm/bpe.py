@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from registry_lake.llm.words import (
-    Shared,
     WordEncoder,
     byte_characters,
+    once,
     ragged,
     read_vocabulary,
     special_tokens,
@@ -156,10 +156,10 @@ def encode_texts(docs: DataFrame, folder: str | None = None, key: str = "doc_id"
     string. Repeated rows give repeated results; other columns are ignored. Nothing is shuffled.
     """
     # The vocabulary has a fixed size of a few megabytes.
-    shared = docs.sparkSession.sparkContext.broadcast(Shared(read_vocabulary(folder), _build))
+    shared = docs.sparkSession.sparkContext.broadcast({"content": read_vocabulary(folder)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, decoded, decimal = shared.value.get()
+        encoder, decoded, decimal = once(shared.value, _build)
         sha = lambda data: hashlib.sha256(data).hexdigest()
         for whole in batches:
             for begin in range(0, whole.num_rows, 256):

@@ -14,7 +14,7 @@ import zstandard as zstd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from registry_lake.llm.words import Shared
+from registry_lake.llm.words import once
 
 UNKNOWN = "und"
 # Bounds of the training sample of each language: rows, and characters of each row.
@@ -86,10 +86,10 @@ def predict_language(docs: DataFrame, samples: dict[str, bytes], key: str = "doc
     ``min_margin`` or there is no language. Repeated rows give repeated results; other columns
     are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Shared(samples, _build))
+    shared = docs.sparkSession.sparkContext.broadcast({"content": samples})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressors = shared.value.get()
+        compressors = once(shared.value, _build)
         for batch in batches:
             found = [classify(t.as_py(), compressors) for t in batch.column(1)]
             names, leads = [f[0] for f in found], [f[1] for f in found]

@@ -24,9 +24,9 @@ from tokenizers import Tokenizer
 
 from registry_lake.llm.words import (
     VOCABULARY,
-    Shared,
     WordEncoder,
     byte_characters,
+    once,
     tokenizer_file,
 )
 
@@ -134,10 +134,10 @@ def pack_documents(docs: DataFrame, folder: str | None = None, key: str = "doc_i
     rows are packed as often as they occur; other columns are ignored.
     """
     with open(tokenizer_file(VOCABULARY, folder), encoding="utf-8") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(Shared(f.read(), _build))
+        shared = docs.sparkSession.sparkContext.broadcast({"content": f.read()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.value.get()
+        encoder = once(shared.value, _build)
         base = TaskContext.get().partitionId() << 33
         sequences = steps = 0
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from registry_lake.llm.words import Shared, tokenizer_file
+from registry_lake.llm.words import once, tokenizer_file
 
 RANKS = "byte_bpe_50k.tiktoken"
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -65,10 +65,10 @@ def count_tokens(docs: DataFrame, fields: list[str], folder: str | None = None,
     the separator that follows them. Repeated rows give repeated results. Nothing is shuffled.
     """
     with open(tokenizer_file(RANKS, folder), "rb") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(Shared(f.read(), _build))
+        shared = docs.sparkSession.sparkContext.broadcast({"content": f.read()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, size = shared.value.get()
+        encoding, size = once(shared.value, _build)
         for whole in batches:
             for begin in range(0, whole.num_rows, 256):
                 batch = whole.slice(begin, 256)

@@ -54,20 +54,16 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
-class Shared:
-    """What tasks need of a tokenizer's file, sent to each executor once.
+def once(shared: dict, build: Callable):
+    """What ``build`` makes of the ``content`` of a broadcast dictionary, once for each Python worker.
 
-    A broadcast value lives as long as the Python worker that read it, so the encoder ``build``
-    makes from the file, with its cache of words, serves all tasks of that worker.
+    A broadcast value lives as long as the worker that read it, so an encoder and its cache of words
+    serve all tasks of that worker. The dictionary holds plain values only: broadcasts, unlike
+    functions, are not shipped with this package's code.
     """
-
-    def __init__(self, content, build: Callable):
-        self.content, self.build, self.built = content, build, None
-
-    def get(self):
-        if self.built is None:
-            self.built = self.build(self.content)
-        return self.built
+    if "built" not in shared:
+        shared["built"] = build(shared["content"])
+    return shared["built"]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
