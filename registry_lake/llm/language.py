@@ -7,7 +7,7 @@ lead over the second says that the text fits none of them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import zstandard as zstd
@@ -77,6 +77,19 @@ def classify(text: str | None, compressors: list[tuple[str, zstd.ZstdCompressor]
     return compressors[best][0], 1.0 if second is None else 1 - sizes[best] / second
 
 
+def _judge(docs: DataFrame, samples: dict[str, bytes], min_margin: float) -> Callable:
+    """A function for tasks: languages, leads and acceptance of a column of texts."""
+    shared = docs.sparkSession.sparkContext.broadcast({"content": samples})
+
+    def judge(texts: pa.Array) -> tuple[list[str], list[float], pa.Array]:
+        compressors = once(shared.value, _build)
+        found = [classify(t.as_py(), compressors) for t in texts]
+        accepted = [lead >= min_margin and name != UNKNOWN for name, lead in found]
+        return [f[0] for f in found], [f[1] for f in found], pa.array(accepted, pa.bool_())
+
+    return judge
+
+
 def predict_language(docs: DataFrame, samples: dict[str, bytes], key: str = "doc_id",
                      text: str = "text", min_margin: float = MIN_MARGIN) -> DataFrame:
     """The language of every whole text, from ``samples`` of known ones.
@@ -86,23 +99,28 @@ def predict_language(docs: DataFrame, samples: dict[str, bytes], key: str = "doc
     ``min_margin`` or there is no language. Repeated rows give repeated results; other columns
     are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast({"content": samples})
+    judge = _judge(docs, samples, min_margin)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressors = once(shared.value, _build)
         for batch in batches:
-            found = [classify(t.as_py(), compressors) for t in batch.column(1)]
-            names, leads = [f[0] for f in found], [f[1] for f in found]
-            accepted = [lead >= min_margin and name != UNKNOWN for name, lead in found]
-            yield pa.record_batch([batch.column(0), pa.array(names, pa.string()), pa.array(leads, pa.float64()),
-                                   pa.array(accepted, pa.bool_())], [key, "lang_pred", "score", "accepted"])
+            names, leads, accepted = judge(batch.column(1))
+            yield pa.record_batch([batch.column(0), pa.array(names, pa.string()), pa.array(leads, pa.float64()), accepted],
+                                  [key, "lang_pred", "score", "accepted"])
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, {PREDICTION_SCHEMA}")
 
 
-def keep_identified(docs: DataFrame, samples: dict[str, bytes], key: str = "doc_id",
-                    text: str = "text", min_margin: float = MIN_MARGIN) -> DataFrame:
-    """The rows of ``docs`` whose language is clear, all columns unchanged."""
-    accepted = predict_language(docs, samples, key, text, min_margin).where("accepted").select(key)
-    return docs.join(accepted, key, "left_semi").select(docs.columns)
+def keep_identified(docs: DataFrame, samples: dict[str, bytes], text: str = "text",
+                    min_margin: float = MIN_MARGIN) -> DataFrame:
+    """The rows of ``docs`` whose language is clear, all columns unchanged.
+
+    Every row is judged by its own text where it lies, so null or repeated keys make no difference.
+    """
+    judge, column = _judge(docs, samples, min_margin), docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(judge(batch.column(column))[2])
+
+    return docs.mapInArrow(run, docs.schema)

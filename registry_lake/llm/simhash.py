@@ -120,20 +120,25 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     Returns ``key``, ``fingerprint`` and ``component_id``, the smallest key that can be reached
     over fingerprints that differ in ``radius`` bits or fewer (a row without near duplicates has
     its own). Null and empty texts have fingerprint 0 and are linked like any other. Keys should
-    be unique; other columns are ignored.
+    be unique. A row without a key takes the group that other rows with its fingerprint have, or
+    null. Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
     found = fingerprints(docs, key, text, words).checkpoint()
-    nodes = found.groupBy("fingerprint").agg(F.min(key).alias("node")).checkpoint()
+    nodes = found.where(F.col(key).isNotNull()).groupBy("fingerprint").agg(F.min(key).alias("node")).checkpoint()
     components = link_components(near_links(nodes, radius))
     groups = nodes.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return found.join(groups, "fingerprint").select(key, "fingerprint", "component_id")
+    return found.join(groups, "fingerprint", "left").select(key, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3,
                          radius: int = 3) -> DataFrame:
-    """The rows of ``docs`` with the smallest key of their group, all columns unchanged."""
+    """The rows of ``docs`` with the smallest key of their group, all columns unchanged.
+
+    Rows without a key can't be told apart, so all of them stay. Rows that repeat a key are one
+    document and stay or go together.
+    """
     groups = near_duplicates(docs, key, text, words, radius)
-    return docs.join(groups.where(F.col(key) == F.col("component_id")).select(key), key, "left_semi"
+    return docs.join(groups.where(F.col(key) != F.col("component_id")).select(key), key, "left_anti"
                      ).select(docs.columns)

@@ -88,3 +88,14 @@ def test_rows_without_key_are_kept_whole(spark):
     rows = [(None, "z" * 500), (None, "z" * 500), (1, "y" * 500)]
     found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(0, 0), (0, 0), (1, 500)]
+
+
+def test_near_duplicates_without_keys_stay(spark):
+    # Made-up texts: a copy without a key, two rows without keys only, and a repeated row.
+    texts = ["a b c d", "e f g h i", "k l m n o p"]
+    rows = [(4, texts[0]), (7, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (9, texts[2]), (9, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
+    assert groups == {(4, 4), (7, 4), (None, 4), (None, None), (9, 9)}
+    kept = sorted(r.doc_id or 0 for r in simhash.drop_near_duplicates(docs).collect())
+    assert kept == [0, 0, 0, 4, 9, 9]
