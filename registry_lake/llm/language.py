@@ -37,16 +37,18 @@ def language_samples(docs: DataFrame, train: Column, text: str = "text", lang: s
     """Sample text of every language that occurs in rows where ``train`` holds, commonest first.
 
     The rows are the first by a hash of their text, so the sample doesn't depend on their order.
-    Its size is bounded by ``SAMPLE_ROWS`` and ``SAMPLE_CHARS`` for each language.
+    Copies of a text count once. The sample's size is bounded by ``SAMPLE_ROWS`` and
+    ``SAMPLE_CHARS`` for each language.
     """
-    labelled = docs.where(train & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    # Hashing alone reads no text into the window: the winners' texts come with their rows.
-    order = F.struct(F.xxhash64(text).alias("order"), F.left(text, F.lit(SAMPLE_CHARS)).alias("text"))
-    ranked = labelled.select(F.col(lang).alias("lang"), order.alias("row")).withColumn(
-        "place", F.row_number().over(Window.partitionBy("lang").orderBy("row")))
-    sizes = {r.lang: r["count"] for r in labelled.groupBy(F.col(lang).alias("lang")).count().collect()}
+    labelled = docs.where(train & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
+        F.col(lang).alias("lang"), F.xxhash64(text).alias("order"), F.left(text, F.lit(SAMPLE_CHARS)).alias("text"))
+    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     samples: dict[str, list[bytes]] = {name: [] for name in sorted(sizes, key=lambda n: (-sizes[n], n))}
-    for r in ranked.where(F.col("place") <= SAMPLE_ROWS).select("lang", "row.text").collect():
+    # Only hashes are compared and shuffled; the texts of the first ones are fetched afterwards.
+    first = labelled.select("lang", "order").distinct().withColumn(
+        "place", F.row_number().over(Window.partitionBy("lang").orderBy("order"))).where(F.col("place") <= SAMPLE_ROWS)
+    texts = labelled.join(F.broadcast(first.drop("place")), ["lang", "order"]).groupBy("lang", "order").agg(F.min("text").alias("text"))
+    for r in texts.collect():
         samples[r.lang].append(_plain(r.text))
     return {name: b"\n".join(sorted(texts)) for name, texts in samples.items()}
 

@@ -48,6 +48,14 @@ def test_language_of_odd_texts(spark):
     assert language.predict_language(docs.limit(0), samples).count() == 0
 
 
+def test_copies_count_once_in_language_samples(spark):
+    # Made-up texts, each copied more often than a sample has rows.
+    texts = ["der hund schläft", "die katze trinkt milch", "das haus ist alt", "wir gehen nach hause"]
+    docs = spark.createDataFrame([(t, "de") for t in texts] * (language.SAMPLE_ROWS + 1), "text string, lang string")
+    sample = language.language_samples(docs, F.lit(True))["de"]
+    assert sorted(sample.decode().split("\n")) == sorted(texts)
+
+
 @pytest.mark.parametrize("n", [0, 3, 1003])
 def test_shards_are_even_and_complete(spark, tmp_path, n):
     docs = spark.range(n).selectExpr("id AS doc_id", "IF(id % 7 = 0, NULL, repeat('x', id % 50)) AS text", "'s' AS shard")
