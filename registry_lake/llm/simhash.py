@@ -133,12 +133,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3,
-                         radius: int = 3) -> DataFrame:
+                         radius: int = 3, first: str | None = None) -> DataFrame:
     """The rows of ``docs`` with the smallest key of their group, all columns unchanged.
 
     Rows without a key can't be told apart, so all of them stay. Rows that repeat a key are one
-    document and stay or go together.
+    document and stay or go together. If every row has a key of its own, ``first`` may name
+    another column, null or repeated in places: then one row of each group stays, that with the
+    smallest value there (nulls last) and, among equal ones, the smallest key.
     """
     groups = near_duplicates(docs, key, text, words, radius)
-    return docs.join(groups.where(F.col(key) != F.col("component_id")).select(key), key, "left_anti"
-                     ).select(docs.columns)
+    if first is None:
+        return docs.join(groups.where(F.col(key) != F.col("component_id")).select(key), key, "left_anti"
+                         ).select(docs.columns)
+    order = F.struct(F.col("first").isNull(), "first", key)
+    kept = groups.select(key, "component_id").join(docs.select(key, F.col(first).alias("first")), key).groupBy(
+        "component_id").agg(F.min_by(key, order).alias(key)).select(key)
+    return docs.join(kept, key, "left_semi").select(docs.columns)

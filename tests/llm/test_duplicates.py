@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import corpus_pipeline
 from registry_lake.llm import repeats, simhash
 
 
@@ -99,3 +100,18 @@ def test_near_duplicates_without_keys_stay(spark):
     assert groups == {(4, 4), (7, 4), (None, 4), (None, None), (9, 9)}
     kept = sorted(r.doc_id or 0 for r in simhash.drop_near_duplicates(docs).collect())
     assert kept == [0, 0, 0, 4, 9, 9]
+
+
+def test_pipeline_keeps_one_of_rows_with_equal_or_no_ids(spark, tmp_path):
+    # Made-up texts of random words, each in two rows.
+    rnd = random.Random(3)
+    texts = [" ".join("".join(rnd.choices("abcde", k=6)) for _ in range(60)) for _ in range(4)]
+    ids = [(9, 9), (None, None), (None, 4), (7, 3)]
+    rows = [(i, t, "en") for pair, t in zip(ids, texts) for i in pair]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    columns = docs.columns
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+    assert docs.columns == columns
+    assert {(r.doc_id, r.text) for r in docs.collect()} == set(zip((9, None, 4, 3), texts)) and docs.count() == 4
