@@ -28,6 +28,17 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.archive_pages(spark, pages.limit(0)).count() == 0
 
 
+def test_dictionary_knows_pages_that_come_late(tmp_path):
+    # Made-up records: 3 MB of random letters, then short pages that share most of their text.
+    rnd = random.Random(1)
+    frame = "".join(rnd.choices("abcdefghij", k=1000))
+    records = [bytes(rnd.choices(b"klmnopqrstuvwxyz", k=3000)) for _ in range(1000)]
+    records += [f"{frame} {i}".encode() for i in range(3000)]
+    _, count, size = warc._write_archive(str(tmp_path), iter(records))
+    _, _, early = warc._write_archive(str(tmp_path), iter(records[:1000]))
+    assert count == len(records) and size - early < 3000 * 100
+
+
 def test_language_accuracy_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     judged = queries.document_languages(spark, sf001).where("held_out").join(docs.where("lang IS NOT NULL"), "doc_id")
