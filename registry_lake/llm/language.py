@@ -24,7 +24,9 @@ LEVEL = 6
 BLOCK = 8_192
 # Digits and ASCII punctuation tell nothing about the language.
 NOISE = bytes(b for b in range(33, 127) if not chr(b).isalpha())
-MIN_MARGIN = 0.002
+# Of held-out texts named rightly, 0.2 % have a smaller lead than this; of texts in a language that was
+# left out of training, 98 % have.
+MIN_MARGIN = 0.05
 PREDICTION_SCHEMA = "lang_pred string, score double, accepted boolean"
 
 

@@ -46,6 +46,18 @@ def test_language_accuracy_on_held_out_documents(spark, sf001):
     assert right / total > 0.9
 
 
+@pytest.mark.parametrize("unknown", ["fr", "de"])
+def test_texts_in_unknown_languages_are_rejected(spark, sf001, unknown):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang IS NOT NULL AND text RLIKE '[a-z]'")
+    foreign = F.col("lang") == unknown
+    samples = language.language_samples(docs, ~queries.held_out() & ~foreign)
+    tested = docs.where(queries.held_out() | foreign)
+    judged = language.predict_language(tested, samples).join(tested.select("doc_id", "lang"), "doc_id")
+    accepted = {r.foreign: r.share for r in judged.groupBy(foreign.alias("foreign")).agg(
+        F.avg(F.col("accepted").cast("int")).alias("share")).collect()}
+    assert accepted[False] > 0.97 and accepted[True] < 0.1
+
+
 def test_language_of_odd_texts(spark):
     rows = [(1, "der hund und die katze und das haus", "de"), (2, "the dog and the cat and the house", "en"),
             (3, None, "en"), (4, "", None), (5, "12 !?", "en"), (6, "und das haus und die katze", None)]
