@@ -14,7 +14,6 @@ import base64
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -31,8 +30,9 @@ PLAIN = 600
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 HASHES = 5
-# Windows looked at together, which bounds memory for texts of any length.
-CHUNK = 1 << 20
+# Windows and texts looked at together, which bounds memory whatever their length and number.
+CHUNK = 1 << 17
+TEXTS = 128
 
 _C_LOG_C = np.array([0, *(round(1000 * c * np.log2(c)) for c in range(1, WINDOW + 1))], np.int64)
 _GAP = bytes(WINDOW + NEIGHBOURS)
@@ -78,8 +78,8 @@ def count_entropies(docs: DataFrame, text: str = "text") -> list[int]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES + 1, np.int64)
         for whole in batches:
-            for begin in range(0, whole.num_rows, 256):
-                data, begins, counts = lay_out(whole.column(0).slice(begin, 256).to_pylist())
+            for begin in range(0, whole.num_rows, TEXTS):
+                data, begins, counts = lay_out(whole.column(0).slice(begin, TEXTS).to_pylist())
                 data, real = np.frombuffer(data, np.uint8), _window_mask(len(data), begins, counts)
                 for at in range(0, len(data) - WINDOW, CHUNK):
                     classes = entropy_classes(data[at:at + CHUNK + WINDOW - 1])[:CHUNK]
@@ -127,14 +127,11 @@ def fingerprint_texts(texts: Sequence[str | None], counts: Sequence[int]) -> lis
     order = np.concatenate((order[order <= PLAIN], order[order > PLAIN]))
     rank = np.empty(CLASSES + 1, np.int64)
     rank[order] = np.arange(CLASSES + 1)
-    out = []
-    for first in range(0, len(texts), 256):
-        data, begins, windows = lay_out(texts[first:first + 256])
-        places = feature_places(data, begins, windows, rank)
-        features = [xxhash.xxh64_intdigest(data[p:p + WINDOW]) for p in places.tolist()]
-        borders = np.searchsorted(places, np.append(begins, len(data))).tolist()
-        out += [chain_filters(features[a:b]) for a, b in zip(borders, borders[1:])]
-    return out
+    data, begins, windows = lay_out(texts)
+    places = feature_places(data, begins, windows, rank)
+    features = [xxhash.xxh64_intdigest(data[p:p + WINDOW]) for p in places.tolist()]
+    borders = np.searchsorted(places, np.append(begins, len(data))).tolist()
+    return [chain_filters(features[a:b]) for a, b in zip(borders, borders[1:])]
 
 
 def fingerprinter(counts: Sequence[int]):
@@ -142,9 +139,12 @@ def fingerprinter(counts: Sequence[int]):
 
     Equal texts have equal fingerprints. A null or empty text has an empty one.
     """
-    @F.pandas_udf(StringType())
-    def fingerprint(texts: pd.Series) -> pd.Series:
-        return pd.Series(fingerprint_texts(texts.tolist(), counts), dtype=object)
+    @F.arrow_udf(StringType())
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        found = []
+        for begin in range(0, len(texts), TEXTS):
+            found += fingerprint_texts(texts.slice(begin, TEXTS).to_pylist(), counts)
+        return pa.array(found, pa.string())
 
     return fingerprint
 
@@ -181,7 +181,7 @@ def fingerprint_likeness(a: str | None, b: str | None) -> float:
     return min(shared_features(x, x_held, y), shared_features(y, y_held, x))
 
 
-@F.pandas_udf(DoubleType())
-def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
+@F.arrow_udf(DoubleType())
+def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     """The likeness of two fingerprint columns, 0 to 1; null counts as an empty fingerprint."""
-    return pd.Series([fingerprint_likeness(x, y) for x, y in zip(a, b)], dtype=float)
+    return pa.array(map(fingerprint_likeness, a.to_pylist(), b.to_pylist()), pa.float64())
