@@ -17,6 +17,7 @@ import inspect
 import sys
 
 from registry_lake.plans import (
+    access,
     analytics,
     bronze,
     citizens,
@@ -29,7 +30,7 @@ from registry_lake.plans import (
     steps,
 )
 
-JOB_MODULES = (gold, citizens, analytics, conform, quality, silver, landing, models, bronze, steps)
+JOB_MODULES = (gold, citizens, access, analytics, conform, quality, silver, landing, models, bronze, steps)
 
 
 def _jobs() -> dict:

@@ -319,7 +319,7 @@ def facility_hotspot_clusters(spark: SparkSession, tables_dir: str, period: str
 
 
 
-def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return (f"2 * 6371.0 * asin(sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2) + "
             f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)))")
 
@@ -354,7 +354,7 @@ def _nearest_sql() -> str:
     from registry_lake.plans.conform import GAZETTEER_JOIN_SQL
 
     return NEAREST_PROVIDER_DISTANCE_SQL.replace("{gazetteer}", GAZETTEER_JOIN_SQL).replace(
-        "{dist}", _haversine_sql("t.latitude", "t.longitude", "prov.lat", "prov.lon"))
+        "{dist}", haversine_sql("t.latitude", "t.longitude", "prov.lat", "prov.lon"))
 
 
 NEAREST_PROVIDER_DISTANCE_SQL = _nearest_sql()

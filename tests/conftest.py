@@ -94,3 +94,10 @@ def assert_same_rows(df, tables_dir: str, sql: str):
     assert len(got) == len(want), (len(got), len(want))
     mismatch = [(g, w) for g, w in zip(got, want) if g != w]
     assert not mismatch, mismatch[:5]
+
+
+def write_tables(spark, folder, tables: dict[str, tuple[str, list[tuple]]]) -> str:
+    """A folder of tables made up for a test: table name to schema and rows."""
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
