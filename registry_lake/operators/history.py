@@ -27,16 +27,17 @@ def _same(cols: Sequence[str], prev: str) -> Column:
     return cond
 
 
-def versions(rows: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    """Maximal runs of consecutive periods in which a unit is present with unchanged ``tracked``.
+def versions(rows: DataFrame, tracked: Sequence[str], keys: Sequence[str] = (UNIT,)) -> DataFrame:
+    """Maximal runs of consecutive periods in which a key is present with unchanged ``tracked``.
 
-    ``rows`` holds one row per (unit, period). Values compare exactly, NULL equal to NULL; a
-    period without the unit ends its run. Output: unit, ``valid_from``, ``valid_to``, the tracked
-    values and ``is_current`` (the run reaches the last period).
+    ``rows`` holds one row per period for each of the ``keys``, by default an establishment. Values
+    compare exactly, NULL equal to NULL; a period without the key ends its run. Output: the keys,
+    ``valid_from``, ``valid_to``, the tracked values and ``is_current`` (the run reaches the last
+    period).
     """
     idx = period_index(rows)
     last = idx.select(F.max(PERIOD)).scalar()
-    w = Window.partitionBy(UNIT).orderBy("period_no")
+    w = Window.partitionBy(*keys).orderBy("period_no")
     numbered = rows.join(idx, PERIOD)
     prev = numbered.select(
         "*",
@@ -49,16 +50,29 @@ def versions(rows: DataFrame, tracked: Sequence[str]) -> DataFrame:
         "_run", F.sum(starts.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
     first = F.min(F.struct("period_no", *tracked))
-    return runs.groupBy(UNIT, "_run").agg(
+    return runs.groupBy(*keys, "_run").agg(
         F.min(PERIOD).alias("valid_from"),
         F.max(PERIOD).alias("valid_to"),
         first.alias("_v"),
     ).select(
-        UNIT, "valid_from", "valid_to", *[F.col(f"_v.{c}").alias(c) for c in tracked],
+        *keys, "valid_from", "valid_to", *[F.col(f"_v.{c}").alias(c) for c in tracked],
         (F.col("valid_to") == last).alias("is_current"),
     )
 
 
+def as_of(facts: DataFrame, history: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """``facts`` with the establishment's version that was valid in each row's period.
+
+    Adds ``version_from``, which together with the unit names the version, and its ``attributes``;
+    all are NULL where the history has none for that period. A unit's versions don't overlap, so no
+    fact is doubled. The join is on the unit, which has few versions whatever the size of the facts.
+    """
+    v = history.select(F.col(UNIT).alias("_unit"), F.col("valid_from").alias("version_from"),
+                       F.col("valid_to").alias("_to"), *attributes)
+    return facts.join(v, (F.col(UNIT) == F.col("_unit")) & F.col(PERIOD).between(F.col("version_from"), F.col("_to")),
+                      "left").drop("_unit", "_to")
+
+
 def merge_snapshot(current: DataFrame | None, snapshot: DataFrame, period: str,
                    attributes: Sequence[str]) -> DataFrame:
     """Upsert one snapshot (one row per unit) into the current table by unit code.

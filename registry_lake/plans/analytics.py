@@ -25,13 +25,23 @@ from registry_lake.sources.tables import Tables
 
 def establishment_history(spark: SparkSession, tables_dir: str, lake_dir: str | None = None
                           ) -> DataFrame:
-    """Versioned history: one row per run of consecutive snapshots with unchanged attributes."""
-    est = Tables(spark, tables_dir).tb_estabelecimento
-    rows = history.latest_rows(est.select(UNIT, PERIOD, "file_modified_at",
-                                          *TRACKED_ESTABLISHMENT_COLUMNS))
-    out = history.versions(rows, TRACKED_ESTABLISHMENT_COLUMNS)
-    base = lake_dir or fresh_dir(spark, "history")
-    return write_and_read(spark, out, f"{base}/establishment_history")
+    """Versioned history: one row per run of consecutive snapshots with unchanged attributes.
+
+    A history already stored in ``lake_dir`` is extended by the months after its last, which only
+    closes or adds versions. Corrections to earlier months need a new history in another folder.
+    """
+    rows = history.latest_rows(Tables(spark, tables_dir).tb_estabelecimento.select(
+        UNIT, PERIOD, "file_modified_at", *TRACKED_ESTABLISHMENT_COLUMNS))
+    table = VersionedTable(f"{lake_dir or fresh_dir(spark, 'history')}/establishment_history")
+    last = table.read(spark).select(F.max("valid_to")).first()[0] if table.exists() else None
+    if last is None:
+        table.replace(history.versions(rows, TRACKED_ESTABLISHMENT_COLUMNS))
+        return table.read(spark)
+    # One row per month.
+    for period in sorted(r[0] for r in rows.where(F.col(PERIOD) > last).select(PERIOD).distinct().collect()):
+        table.replace(history.extend_history(
+            table.read(spark), rows.where(F.col(PERIOD) == period), period, TRACKED_ESTABLISHMENT_COLUMNS))
+    return table.read(spark)
 
 
 _TRACKED = ", ".join(TRACKED_ESTABLISHMENT_COLUMNS)
@@ -56,6 +66,33 @@ FROM g GROUP BY CO_UNIDADE, run
 """
 
 
+def service_offer_history(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """How long each establishment offered each service, as what type of unit and where it was then.
+
+    One row for each stretch of months in which the offer stands and the establishment's version is
+    the same; the last three columns are NULL while the establishment isn't registered.
+    """
+    known = establishment_history(spark, tables_dir, lake_dir)
+    offers = Tables(spark, tables_dir).rl_estab_serv_class.select(UNIT, SERVICE, PERIOD).distinct()
+    version = ["version_from", "CO_TIPO_UNIDADE", "CO_MUNICIPIO_GESTOR"]
+    return history.versions(history.as_of(offers, known, version[1:]), version, [UNIT, SERVICE]).drop("is_current")
+
+
+SERVICE_OFFER_HISTORY_SQL = f"""
+WITH h AS ({ESTABLISHMENT_HISTORY_SQL}),
+idx AS (SELECT period, row_number() OVER (ORDER BY period) AS no FROM (SELECT DISTINCT period FROM rl_estab_serv_class)),
+o AS (
+  SELECT d.*, idx.no, h.valid_from AS version_from, h.CO_TIPO_UNIDADE, h.CO_MUNICIPIO_GESTOR
+  FROM (SELECT DISTINCT CO_UNIDADE, CO_SERVICO, period FROM rl_estab_serv_class) d JOIN idx USING (period)
+  LEFT JOIN h ON h.CO_UNIDADE = d.CO_UNIDADE AND d.period BETWEEN h.valid_from AND h.valid_to),
+g AS (
+  SELECT *, no - row_number() OVER (PARTITION BY CO_UNIDADE, CO_SERVICO, version_from ORDER BY no) AS island FROM o)
+SELECT CO_UNIDADE, CO_SERVICO, min(period) AS valid_from, max(period) AS valid_to, version_from,
+       any_value(CO_TIPO_UNIDADE) AS CO_TIPO_UNIDADE, any_value(CO_MUNICIPIO_GESTOR) AS CO_MUNICIPIO_GESTOR
+FROM g GROUP BY CO_UNIDADE, CO_SERVICO, version_from, island
+"""
+
+
 UPSERT_ATTRIBUTES = ("NO_RAZAO_SOCIAL", "CO_MUNICIPIO_GESTOR", "CO_TIPO_UNIDADE")
 
 

@@ -9,6 +9,7 @@ from registry_lake.plans import analytics
 
 CASES = [
     (analytics.establishment_history, analytics.ESTABLISHMENT_HISTORY_SQL),
+    (analytics.service_offer_history, analytics.SERVICE_OFFER_HISTORY_SQL),
     (analytics.establishment_current_upsert, analytics.ESTABLISHMENT_CURRENT_UPSERT_SQL),
     (analytics.establishment_churn, analytics.ESTABLISHMENT_CHURN_SQL),
     (analytics.service_cooccurrence, analytics.SERVICE_COOCCURRENCE_SQL),
@@ -244,3 +245,32 @@ def test_hotspots_match_brute_force(spark, request, which):
     got = sorted((r.cluster_id, r.n_cells, r.n_establishments)
                  for r in analytics.facility_hotspot_clusters(spark, folder).collect())
     assert got == sorted(clusters)
+
+
+def test_offers_follow_gaps_and_versions(spark):
+    """Made up: a unit that moves, vanishes for a month and comes back, and a service with a gap."""
+    from registry_lake.operators import history
+
+    units = spark.createDataFrame([("u", "01", "A"), ("u", "02", "B"), ("u", "04", "B"), ("u", "05", "B"), ("v", "03", "C")],
+                                  "CO_UNIDADE string, period string, CO_TIPO_UNIDADE string")
+    offers = spark.createDataFrame([("u", s, f"0{p}") for s, months in {"x": (1, 2, 3, 4, 5), "y": (1, 4)}.items() for p in months]
+                                   + [("other", "x", "05")], "CO_UNIDADE string, CO_SERVICO string, period string")
+    joined = history.as_of(offers, history.versions(units, ["CO_TIPO_UNIDADE"]), ["CO_TIPO_UNIDADE"])
+    assert joined.count() == offers.count()
+    got = history.versions(joined, ["version_from", "CO_TIPO_UNIDADE"], ["CO_UNIDADE", "CO_SERVICO"]).drop("is_current")
+    assert sorted(map(tuple, got.collect())) == [
+        ("other", "x", "05", "05", None, None), ("u", "x", "01", "01", "01", "A"), ("u", "x", "02", "02", "02", "B"),
+        ("u", "x", "03", "03", None, None), ("u", "x", "04", "05", "04", "B"), ("u", "y", "01", "01", "01", "A"),
+        ("u", "y", "04", "04", "04", "B")]
+
+
+def test_a_stored_history_is_extended(spark, odd, tmp_path):
+    lake = str(tmp_path / "lake")
+    est = spark.read.parquet(f"{odd}/tb_estabelecimento.parquet")
+    for last in ("202405", "202407", "202408", "202408"):
+        folder = str(tmp_path / f"{last}")
+        est.where(est.period <= last).write.mode("overwrite").parquet(f"{folder}/tb_estabelecimento.parquet")
+        got = analytics.establishment_history(spark, folder, lake)
+    assert_same_rows(got, odd, analytics.ESTABLISHMENT_HISTORY_SQL)
+    # One version for the first run and one for each later month.
+    assert len(list((tmp_path / "lake" / "establishment_history").glob("v*"))) == 4
