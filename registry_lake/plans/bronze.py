@@ -14,8 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake.operators.snapshots import of_period, period_value
-from registry_lake.registry import DIMENSION_TABLES, PROMOTED_TABLES, SNAPSHOT_TABLES
+from registry_lake.registry import (
+    DIMENSION_TABLES,
+    FILE_MANIFEST,
+    PERIOD,
+    PROMOTED_TABLES,
+    SNAPSHOT_TABLES,
+)
 from registry_lake.sources import csv
+from registry_lake.sources.archived_csv import read_archived_csv
 from registry_lake.sources.lake import VersionedTable, fresh_dir, write_and_read
 from registry_lake.sources.tables import Tables
 
@@ -60,6 +67,18 @@ def load_bronze(spark: SparkSession, routed: Mapping[str, str], lake_dir: str,
     )
 
 
+def load_archive_history(spark: SparkSession, name: str, archives: DataFrame, lake_dir: str) -> DataFrame:
+    """Replace a table's bronze history, partitioned by month, with its rows in all monthly archives.
+
+    ``archives`` has a ``path`` and ``period`` for each. The archives are read in place, one task for
+    each month, and loading the same ones again gives the same history.
+    """
+    rows = read_archived_csv(spark, archives, FILE_MANIFEST[name])
+    stored = write_and_read(spark, rows, bronze_table(lake_dir, f"{name}_history").path, [PERIOD])
+    # Spark takes the folders' months for numbers.
+    return stored.withColumn(PERIOD, F.col(PERIOD).cast("string"))
+
+
 def load_with_quarantine(spark: SparkSession, name: str, path: str, lake_dir: str,
                          multi_line: bool | None = None) -> DataFrame:
     """Load well-formed rows into bronze and malformed lines into ``<table>_quarantine``.

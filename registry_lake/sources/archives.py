@@ -16,7 +16,7 @@ import posixpath
 import shutil
 import sys
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -33,6 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[filesystem.__module__])
 MEMBER_SCHEMA = "archive string, period string, member string, size_bytes long"
 MANIFEST_SCHEMA = "period string, member string, path string, size_bytes long"
 CHUNK = 8 * 1024 * 1024
+# Unpacked bytes that make a task of their own.
+TASK_BYTES = 64 * 1024 * 1024
 
 
 def safe_member(name: str) -> bool:
@@ -83,19 +85,34 @@ def _next_version(folder: str) -> str:
     return f"{folder}/v{(max(taken) + 1) if taken else 1:06d}"
 
 
-def extract_archives(spark: SparkSession, archives: DataFrame, root: str, tasks: int = 8
+def share_members(sizes: Sequence[int], task_bytes: int = TASK_BYTES) -> list[int]:
+    """A task for each member: members of ``task_bytes`` or more alone, smaller ones together."""
+    tasks, filled, task = [0] * len(sizes), 0, -1
+    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        if task < 0 or filled + sizes[i] > task_bytes:
+            task, filled = task + 1, 0
+        tasks[i] = task
+        filled += sizes[i]
+    return tasks
+
+
+def extract_archives(spark: SparkSession, archives: DataFrame, root: str, task_bytes: int = TASK_BYTES
                      ) -> DataFrame:
     """Unpack every member of the given archives into ``<root>/<period>/vNNNNNN/``.
 
     ``archives`` holds (``path``, ``period``) rows -- one per chosen month. Returns the stored
-    manifest: period, member, extracted path and size.
+    manifest: period, member, extracted path and size. Large members have a task of their own.
     """
     chosen = archives.select("path", "period").collect()
     targets = {r["period"]: _next_version(f"{root.rstrip('/')}/{r['period']}") for r in chosen}
-    members = archive_members(archives).repartition(tasks, "member")
+    # An archive has some dozens of members.
+    members = [tuple(r) for r in archive_members(archives).collect()]
+    tasks = share_members([size for *_, size in members], task_bytes)
+    shared = spark.createDataFrame([(*m, t) for m, t in zip(members, tasks)], f"{MEMBER_SCHEMA}, task int").repartitionById(
+        max(tasks, default=0) + 1, F.col("task"))
     staging = fresh_dir(spark, "extraction-manifest")
     # One job unpacks everything; its manifest is then split per month.
-    members.mapInPandas(_extractor(targets), MANIFEST_SCHEMA).write.parquet(staging)
+    shared.drop("task").mapInPandas(_extractor(targets), MANIFEST_SCHEMA).write.parquet(staging)
     manifest = spark.read.parquet(staging)
     for period, target in targets.items():
         # The manifest commits last: only then does this extraction become the current one.
