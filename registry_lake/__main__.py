@@ -25,12 +25,13 @@ from registry_lake.plans import (
     gold,
     landing,
     models,
+    patterns,
     quality,
     silver,
     steps,
 )
 
-JOB_MODULES = (gold, citizens, access, analytics, conform, quality, silver, landing, models, bronze, steps)
+JOB_MODULES = (gold, citizens, access, patterns, analytics, conform, quality, silver, landing, models, bronze, steps)
 
 
 def _jobs() -> dict:
