@@ -72,7 +72,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
             out.append((np.full(len(best), id_), ids[found][best], cosines[best]))
         return tuple(map(np.concatenate, zip(*out)))
 
-    wide = F.transform(vector, lambda x: x.cast("double"))
+    # The largest component becomes 1: a cosine doesn't depend on length, and lengths can't vanish.
+    largest = F.array_max(F.transform(vector, lambda x: F.abs(x.cast("double"))))
+    wide = F.transform(vector, lambda x: x.cast("double") / largest)
     rows = vectors.where(usable(vector) & F.exists(vector, lambda x: x != 0)).select(
         F.col(key).alias("vec_id"), wide.alias("vector"), is_query.alias("asked"))
     return search_blocks(rows, F.col("asked"), k, "double", search)

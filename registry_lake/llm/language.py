@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from registry_lake.llm.words import once
 
 UNKNOWN = "und"
-# Bounds of the training sample of each language: rows, and characters of each row.
-SAMPLE_ROWS, SAMPLE_CHARS = 200, 2_000
+# Bound of the training sample of each language, in rows; their texts are taken whole.
+SAMPLE_ROWS = 100
 LEVEL = 6
 # Long texts are compressed in blocks, so that they lean on the dictionary, not on themselves.
 BLOCK = 8_192
@@ -39,11 +39,10 @@ def language_samples(docs: DataFrame, train: Column, text: str = "text", lang: s
     """Sample text of every language that occurs in rows where ``train`` holds, commonest first.
 
     The rows are the first by a hash of their text, so the sample doesn't depend on their order.
-    Copies of a text count once. The sample's size is bounded by ``SAMPLE_ROWS`` and
-    ``SAMPLE_CHARS`` for each language.
+    Copies of a text count once. There are at most ``SAMPLE_ROWS`` texts for each language.
     """
     labelled = docs.where(train & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
-        F.col(lang).alias("lang"), F.xxhash64(text).alias("order"), F.left(text, F.lit(SAMPLE_CHARS)).alias("text"))
+        F.col(lang).alias("lang"), F.xxhash64(text).alias("order"), F.col(text).alias("text"))
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     samples: dict[str, list[bytes]] = {name: [] for name in sorted(sizes, key=lambda n: (-sizes[n], n))}
     # Only hashes are compared and shuffled; the texts of the first ones are fetched afterwards.

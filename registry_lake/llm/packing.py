@@ -3,11 +3,11 @@
 Each document is cut into whole windows of the longest context; what is left goes to the shortest
 tier that holds it. Every tier's windows are opened by their own documents, longest first, and
 their gaps are filled with documents of shorter tiers, whole where one fits and cut where none
-does. So windows are full and only the last one of a task needs padding. Finished windows are
+does. So windows are full, and only the last one of each million tokens needs padding. Finished windows are
 dealt to training steps of nearly equal size.
 
 Windows are packed where the documents lie, task by task, so nothing is shuffled: at any size, the
-padding is one short window for each task.
+padding is one short window for each million tokens or task.
 """
 
 from __future__ import annotations
@@ -168,7 +168,7 @@ def pack_documents(docs: DataFrame, folder: str | None = None, key: str = "doc_i
                 end = np.array([END_OF_TEXT], np.uint32)
                 ids += [np.concatenate((x, end)) for x in np.split(flat, np.cumsum(counts)[:-1])]
                 keys += batch.column(0).to_pylist()
-                waiting += len(flat)
+                waiting += len(flat) + batch.num_rows
                 if waiting >= POOL_TOKENS:
                     yield packed(keys, ids)
                     keys, ids, waiting = [], [], 0

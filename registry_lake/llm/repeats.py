@@ -23,7 +23,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
+from registry_lake.llm.columns import record_of
 from registry_lake.llm.words import ragged
 from registry_lake.sources.lake import fresh_dir
 
@@ -236,7 +238,7 @@ def cut(data: bytes, found: list[dict] | None) -> tuple[bytes, int]:
 
 def _cut_repeats(docs: DataFrame, key: str, text: str, length: int) -> DataFrame:
     """All rows with their text cut, counts of what went, and the other columns as ``record``."""
-    others = F.struct(F.lit(0).alias("_"), *(F.col(c) for c in docs.columns if c not in (key, text)))
+    others = record_of(c for c in docs.columns if c not in (key, text))
     id_ = F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("doc_id")
     rows = docs.select(id_, F.col(text).alias("text"), others.alias("record"))
     texts = rows.repartition("doc_id")
@@ -257,10 +259,11 @@ def _cut_repeats(docs: DataFrame, key: str, text: str, length: int) -> DataFrame
                     pa.array([len(t) - len(k) for t, k in zip(texts, kept)], pa.int64()), pa.array(gaps, pa.int64()),
                 ], ["doc_id", "record", "text", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    record = texts.schema["record"].dataType.simpleString()
+    counts = [StructField(name, LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
+    schema = StructType([StructField("doc_id", LongType()), texts.schema["record"], StructField("text", StringType()),
+                         StructField("kept", BinaryType()), *counts])
     return texts.join(found, "doc_id", "left").mapInArrow(
-        run, f"doc_id long, record {record}, text string, kept binary, n_bytes long, n_removed long, n_spans long"
-    ).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_KEY)))
+        run, schema).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_KEY)))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH

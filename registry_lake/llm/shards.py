@@ -11,10 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from registry_lake.llm.columns import named, record_of
 from registry_lake.sources.lake import fresh_dir
+from registry_lake.sources.tables import bounded_dimension
 
 BUCKET_BYTES = 32 * 1024 * 1024
+MOST_TASKS = 50_000
+# Buckets, of a few bytes each, whose counts go to every task.
+MOST_BROADCAST = 4_000_000
 
 
 def record_size(text: str = "text") -> Column:
@@ -29,7 +35,7 @@ def shuffle_into_shards(docs: DataFrame, path: str | None = None, shards: int =
 
     The result has ``shard``, ``slot`` (the row's place there, from 0) and the whole row as
     ``record``, so column names never clash. Shards hold equal row counts, or one more. Rows with
-    equal or null keys are rows like any other. The same seed, rows and bucket size give the same
+    equal or null keys are spread by their text; only exact copies stay together. The same seed, rows and bucket size give the same
     order. ``path`` defaults to a new folder beside the session's checkpoints.
     """
     spark = docs.sparkSession
@@ -37,19 +43,23 @@ def shuffle_into_shards(docs: DataFrame, path: str | None = None, shards: int =
     total = docs.agg(F.sum(record_size(text))).first()[0] or 0
     # At least one bucket for each shard, so that small inputs use the cluster, too.
     buckets = max(shards, -(-total // bucket_bytes))
-    scatter = F.xxhash64(F.lit(seed), F.col(key))
+    # The text tells rows apart whose keys are null or repeated.
+    scatter = F.xxhash64(F.lit(seed), named(key), named(text))
     bucket = F.pmod(scatter, F.lit(buckets)).cast("int")
+    # Shuffling costs by the partition, so beyond a number of them each takes buckets in a row.
+    tasks = min(buckets, MOST_TASKS)
+    task = F.expr(f"CAST(bucket * {tasks}L div {buckets} AS int)")
 
     # One row for each bucket: the running count places its records among all.
     sizes = docs.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
     before = sizes.select("bucket", F.expr("sum(n) OVER (ORDER BY bucket) - n AS before"),
                           F.expr("sum(n) OVER () AS total"))
     shuffled = (
-        docs.select(bucket.alias("bucket"), scatter.alias("order"), F.struct(*docs.columns).alias("record"))
-        .repartitionById(buckets, F.col("bucket"))
-        .sortWithinPartitions("bucket", "order")
-        .groupBy("bucket").agg(F.collect_list("record").alias("records"))
-        .join(F.broadcast(before), "bucket")
+        docs.select(bucket.alias("bucket"), scatter.alias("order"), record_of(docs.columns).alias("record"))
+        .withColumn("task", task).repartitionById(tasks, F.col("task"))
+        .sortWithinPartitions("task", "bucket", "order")
+        .groupBy("task", "bucket").agg(F.collect_list("record").alias("records"))
+        .join(bounded_dimension(before, MOST_BROADCAST), "bucket")
         .select("before", "total", F.posexplode(F.shuffle("records", F.lit(seed))).alias("place", "record"))
     )
     place = F.col("before") + F.col("place")
@@ -58,5 +68,6 @@ def shuffle_into_shards(docs: DataFrame, path: str | None = None, shards: int =
     shuffled.select(place.alias("place"), "total", "record").withColumn("shard", shard).select(
         F.col("shard").cast("int").alias("shard"), (F.col("place") - first).alias("slot"), "record"
     ).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-    schema = f"slot long, record {docs.select(F.struct(*docs.columns)).schema[0].dataType.simpleString()}, shard int"
+    record = docs.select(record_of(docs.columns).alias("record")).schema["record"]
+    schema = StructType([StructField("slot", LongType()), record, StructField("shard", IntegerType())])
     return spark.read.schema(schema).parquet(path).select("shard", "slot", "record")

@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from registry_lake.llm.columns import named
 from registry_lake.operators.graph import link_components
 from registry_lake.sources.lake import checkpoint_root
 
@@ -144,8 +145,8 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     groups = near_duplicates(docs, key, text, words, radius)
     if first is None:
         return docs.join(groups.where(F.col(key) != F.col("component_id")).select(key), key, "left_anti"
-                         ).select(docs.columns)
+                         ).select(*map(named, docs.columns))
     order = F.struct(F.col("first").isNull(), "first", key)
     kept = groups.select(key, "component_id").join(docs.select(key, F.col(first).alias("first")), key).groupBy(
         "component_id").agg(F.min_by(key, order).alias(key)).select(key)
-    return docs.join(kept, key, "left_semi").select(docs.columns)
+    return docs.join(kept, key, "left_semi").select(*map(named, docs.columns))

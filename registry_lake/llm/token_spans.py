@@ -9,6 +9,7 @@ of its characters, and for the first of them if they have equally many.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,8 @@ from registry_lake.llm.words import once, tokenizer_file
 
 RANKS = "byte_bpe_50k.tiktoken"
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The library's pattern matcher gives up on white space of about a million characters.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 COUNT_SCHEMA = ("field string, section long, start long, length long, n_tokens long, "
                 "doc_tokens long")
 
@@ -54,6 +57,18 @@ def _build(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}), size
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a whole text, however long its white space."""
+    ids, at = [], 0
+    for space in LONG_SPACE.finditer(text):
+        # All of it is one piece, but for the last character if something follows.
+        end = space.end() - (space.end() < len(text))
+        ids += [encoding.encode_to_numpy(text[at:space.start()], disallowed_special=()),
+                np.array(encoding._encode_single_piece(text[space.start():end]), np.uint32)]
+        at = end
+    return np.concatenate([*ids, encoding.encode_to_numpy(text[at:], disallowed_special=())])
+
+
 def count_tokens(docs: DataFrame, fields: list[str], folder: str | None = None,
                  key: str = "doc_id", separator: str = "\n") -> DataFrame:
     """Tokens of every section of every field, each document being encoded as a whole.
@@ -82,7 +97,7 @@ def count_tokens(docs: DataFrame, fields: list[str], folder: str | None = None,
                     all_ends = np.concatenate([e + b for e, b in zip(ends, before)])
                     if not len(all_ends):
                         continue
-                    ids = encoding.encode_to_numpy("".join(texts), disallowed_special=())
+                    ids = encode(encoding, "".join(texts))
                     counts = attribute(np.cumsum(size[ids]), all_ends)
                     starts = np.concatenate(([0], all_ends[:-1]))
                     out[0] += [id_] * len(all_ends)

@@ -36,16 +36,17 @@ RECORD_SCHEMA = ("page_id long, url string, record_type string, refers_to long,
                  "payload_digest string, payload binary")
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None,
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None,
            date: str) -> bytes:
     """A response record, or a revisit that gives the length of its payload but not the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     body = http.encode() + (payload if refers_to is None else b"")
+    name = "" if page_id is None else page_id
     lines = [
         "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}",
+        f"WARC-Record-ID: <urn:page:{name}>", f"WARC-Date: {date}",
         # White space would end the header; a page without address gets its id.
-        f"WARC-Target-URI: {'%20'.join((url or '').split()) or f'urn:page:{page_id}'}",
+        f"WARC-Target-URI: {'%20'.join((url or '').split()) or f'urn:page:{name}'}",
         f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: application/http; msgtype=response",
         f"Content-Length: {len(body)}",
     ]
@@ -100,16 +101,17 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     A null page is an empty payload. Of the pages with equal payloads of ``SMALLEST_REVISIT`` bytes
     or more, the one with the smallest id is stored and the others refer to it. The list (``path``,
     ``records``, ``bytes``) is stored in ``folder``, too; files it doesn't name are left from tasks
-    that failed. Page ids must be unique; other columns are ignored.
+    that failed. A page without an id is always stored. Repeated rows give a record each; other columns
+    are ignored.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     digests = pages.select("page_id", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size"))
     large = digests.where(F.col("size") >= SMALLEST_REVISIT)
     first = large.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")
                                         ).where("refers_to < last").drop("last")
-    revisits = large.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to")
+    revisits = large.join(first, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), payload.alias("payload"),
-                        F.sha2(payload, 256).alias("digest")).join(revisits, "page_id", "left")
+                        F.sha2(payload, 256).alias("digest")).join(revisits, ["page_id", "digest"], "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record(r["page_id"], r["url"], r["payload"], r["digest"], r["refers_to"], date)
@@ -138,7 +140,8 @@ def read_records(path: str) -> Iterator[tuple]:
             refers_to = head.get("WARC-Refers-To")
             if refers_to is None and hashlib.sha256(payload).hexdigest() != digest:
                 raise ValueError(f"{path}: {head['WARC-Record-ID']} is damaged")
-            number = lambda urn: int(urn.strip("<>").rpartition(":")[2])
+            digits = lambda urn: urn.strip("<>").rpartition(":")[2]
+            number = lambda urn: int(digits(urn)) if digits(urn) else None
             yield (number(head["WARC-Record-ID"]), head["WARC-Target-URI"], head["WARC-Type"],
                    refers_to and number(refers_to), int(http.rpartition(b": ")[2]), digest,
                    None if refers_to else payload)

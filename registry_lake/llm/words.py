@@ -16,6 +16,7 @@ from itertools import groupby
 
 import numpy as np
 import regex
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -25,24 +26,32 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[{L}]+|[{N}]|[^{S}{L}{N}]+"
 
 def _class(kind: str, below: int = 0x110000) -> str:
     """Characters of a Unicode category, as a regex class body of ranges."""
-    of_kind = [c for c in range(below) if unicodedata.category(chr(c))[0] == kind]
-    runs = groupby(enumerate(of_kind), lambda x: x[1] - x[0])
+    return _ranges(c for c in range(below) if unicodedata.category(chr(c))[0] == kind)
+
+
+def _ranges(characters: Iterable[int]) -> str:
+    runs = groupby(enumerate(characters), lambda x: x[1] - x[0])
     ends = ([c for _, c in run] for _, run in runs)
     return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in ends)
 
 
-# Python's own tables are closest to the splitter's; a few letters of the newest scripts differ.
 ANY_SCRIPT = regex.compile(SPLIT.format(L=_class("L"), N=_class("N"), S=r"\s"))
 # Below U+0180 (but for the dotted capital I) composition changes nothing and lower-casing maps one
 # character to one, so most Latin text takes the faster standard regex.
 LATIN = re.compile(SPLIT.format(L=_class("L", 0x180), N=_class("N", 0x180), S=r"\t-\r \x85\xa0"))
 BEYOND_LATIN = re.compile("[\u0130\u0180-\U0010ffff]")
+# Python's tables lack the newest scripts; the vocabulary's own library splits texts that hold them.
+NEWER = re.compile(f"[{_ranges(c for c in range(0x110000) if unicodedata.category(chr(c)) == 'Cn')}]")
+LIBRARY_NORMALIZER = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+LIBRARY_SPLITTER = pre_tokenizers.Split(Regex(SPLIT.format(L=r"\p{L}", N=r"\p{N}", S=r"\s")), "removed", invert=True)
 
 
 def split_words(text: str) -> list[str]:
     """The words of ``text`` as the vocabulary's normaliser and splitter give them."""
     if text.isascii() or not BEYOND_LATIN.search(text):
         return LATIN.findall(text.lower())
+    if NEWER.search(text):
+        return [word for word, _ in LIBRARY_SPLITTER.pre_tokenize_str(LIBRARY_NORMALIZER.normalize_str(text))]
     # Character by character: str.lower() treats a final sigma differently.
     return ANY_SCRIPT.findall("".join(map(str.lower, unicodedata.normalize("NFC", text))))
 
