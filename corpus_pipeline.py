@@ -5,8 +5,9 @@ passages that other documents repeat; what is left is packed. Every stage is a f
 ``(spark, docs, tables_dir)``. Its result is stored before the next one reads it, so a lost executor
 or a stopped run costs one stage.
 
-Document ids may be null or repeated. So the first stage gives every row an id of its own, which is
-stored with its result; the next two tell rows apart by it, and the last of them drops it.
+Document ids may be null or repeated. So the first stage gives every row an id of its own in a last
+column, which is stored with its result; the next two tell rows apart by it, and the last of them
+drops it.
 """
 
 from __future__ import annotations
@@ -23,17 +24,20 @@ ROW_ID = "corpus_row_id"
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones are written in, with row ids."""
     kept = language.keep_identified(docs, language.language_samples(docs, F.lit(True)))
-    return kept.withColumn(ROW_ID, F.monotonically_increasing_id())
+    name = ROW_ID
+    while name in docs.columns:
+        name += "_"
+    return kept.withColumn(name, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates."""
-    return simhash.drop_near_duplicates(docs, ROW_ID, first="doc_id")
+    return simhash.drop_near_duplicates(docs, docs.columns[-1], first="doc_id")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the strings of 200 bytes that occur more than once."""
-    return repeats.without_repeats(docs, ROW_ID).drop(ROW_ID)
+    return repeats.without_repeats(docs, docs.columns[-1]).drop(docs.columns[-1])
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
