@@ -52,10 +52,12 @@ def geo_rollup(est: DataFrame) -> DataFrame:
     """Establishments per municipality, state and region, with subtotals and a grand total.
 
     ``est`` needs ``region``, ``state`` and ``municipality``; level counts the rolled-up columns.
+    Only the municipalities' counts are rolled up, not every establishment.
     """
+    places = ["region", "state", "municipality"]
     return (
-        est.rollup("region", "state", "municipality")
-        .agg(F.count(F.lit(1)).alias("n_establishments"), F.grouping_id().alias("_gid"))
+        est.groupBy(*places).agg(F.count(F.lit(1)).alias("n")).rollup(*places)
+        .agg(F.sum("n").alias("n_establishments"), F.grouping_id().alias("_gid"))
         .select(
             F.bit_count("_gid").cast("int").alias("level"),
             "region", "state", "municipality", "n_establishments",
@@ -267,21 +269,6 @@ def establishment_directory(est: DataFrame, offers: DataFrame, states: Sequence[
     )
 
 
-def snapshot_change(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Change in establishments per (region, service) between two distributions."""
-    b = before.withColumnRenamed("n_establishments", "n_before")
-    a = after.withColumnRenamed("n_establishments", "n_after")
-    return (
-        b.join(a, ["region", "service_code"], "full_outer")
-        .withColumns({
-            "n_before": F.coalesce("n_before", F.lit(0)).cast("bigint"),
-            "n_after": F.coalesce("n_after", F.lit(0)).cast("bigint"),
-        })
-        .withColumn("change", F.col("n_after") - F.col("n_before"))
-        .select("region", "service_code", "n_before", "n_after", "change")
-    )
-
-
 def agreement_mix(est: DataFrame, care: DataFrame, public_code: str = "01") -> DataFrame:
     """Establishments per (region, agreement, care type), with the region's public-system share.
 
