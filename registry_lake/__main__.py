@@ -23,6 +23,7 @@ from registry_lake.plans import (
     citizens,
     conform,
     gold,
+    indicators,
     landing,
     models,
     patterns,
@@ -31,7 +32,7 @@ from registry_lake.plans import (
     steps,
 )
 
-JOB_MODULES = (gold, citizens, access, patterns, analytics, conform, quality, silver, landing, models, bronze, steps)
+JOB_MODULES = (gold, indicators, citizens, access, patterns, analytics, conform, quality, silver, landing, models, bronze, steps)
 
 
 def _jobs() -> dict:
