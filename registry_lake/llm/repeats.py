@@ -9,7 +9,8 @@ Every string of ``LENGTH`` bytes that starts at two places is found exactly, in
 2. For anchors whose runs differ in part, the texts of the distinct runs are fetched, and the
    suffixes that start in them are sorted, deep and shallow: a multikey quicksort orders them by
    their first bytes, and blind tries order the groups that are still equal. Suffixes equal over
-   ``LENGTH`` bytes repeat each other.
+   ``LENGTH`` bytes repeat each other. The runs of a very common anchor are dealt to many sorts.
+   Each also tells its distinct windows by their hashes, and those that two sorts name are repeats.
 3. The repeated windows are joined back to their documents and cut out.
 
 Only anchors, numbers and the texts of partly equal runs are shuffled, besides the documents.
@@ -35,6 +36,9 @@ SLICE = 1 << 18
 # Suffixes sorted at once, in bytes of text.
 SORT_BYTES = 1 << 22
 SHALLOW = 16
+# Runs of one anchor that are sorted together; more are dealt out if the anchor is one of the most common.
+SHARE_RUNS = 1_000
+COMMON_ANCHORS, TRACKED_ANCHORS = 1_000, 10_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 # Stands for a null key, so that joins on the key need no filter and share one shuffle of the texts.
 NO_KEY = -(1 << 63)
@@ -172,25 +176,58 @@ def spans(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
                     (starts[np.concatenate((cut, [len(starts) - 1]))] + length).tolist()))
 
 
+def common_anchors(found: DataFrame) -> tuple[list[int], int]:
+    """Anchors with more than ``SHARE_RUNS`` runs in ``found``, and into how many shares to deal them.
+
+    The counts come from a sketch over all runs. They decide where runs are sorted, not what is found.
+    """
+    top = found.where("copy < 2").agg(F.expr(f"approx_top_k(anchor, {COMMON_ANCHORS}, {TRACKED_ANCHORS})")).first()[0]
+    common = {t["item"]: t["count"] for t in top or () if t["count"] > SHARE_RUNS}
+    return list(common), -(-max(common.values(), default=1) // SHARE_RUNS)
+
+
+def distinct_windows(rows: list, repeated: list[np.ndarray], length: int) -> tuple[np.ndarray, ...]:
+    """Hashes, documents and starts of windows that occur once in ``rows``, and hashes of the others."""
+    data = np.frombuffer(b"".join(r[3] for r in rows), np.uint8)
+    sizes = np.array([len(r[3]) for r in rows], np.int64)
+    offsets = np.cumsum(sizes) - sizes
+    counts = sizes - length + 1
+    begins, row = ragged(offsets, counts), np.repeat(np.arange(len(rows)), counts)
+    hasher = Hasher(len(data) + 1)
+    hashes = hasher.substrings(hasher.sums(data), begins, begins + length).view(np.int64)
+    again = np.zeros(len(data), bool)
+    again[np.concatenate([o + f for o, f in zip(offsets, repeated)])] = True
+    again = again[begins]
+    ids, starts = (np.array([r[i] for r in rows], np.int64) for i in (1, 2))
+    row, inside = row[~again], (begins - offsets[row])[~again]
+    return hashes[~again], ids[row], starts[row] + inside, np.unique(hashes[again])
+
+
 def _sort_runs(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come ordered by anchor; whole anchors are sorted together."""
-        def sorted_(rows: list) -> pa.RecordBatch:
+        """Rows come ordered by anchor; whole anchors, or whole shares of one, are sorted together."""
+        def sorted_(rows: list) -> Iterator[pa.RecordBatch]:
             found = repeated_suffixes([r[3] for r in rows], length)
             out = [(r[1], r[2] + a, r[2] + b) for r, f in zip(rows, found) for a, b in spans(f, length)]
-            return pa.record_batch([pa.array([o[i] for o in out], pa.int64()) for i in range(3)],
-                                   ["doc_id", "begin", "end"])
-
+            ids, begins, ends = (pa.array([o[i] for o in out], pa.int64()) for i in range(3))
+            yield pa.record_batch([pa.nulls(len(out), pa.int64()), ids, begins, ends], names)
+            shared = [i for i, r in enumerate(rows) if r[4]]
+            if shared:
+                once, ids, begins, others = distinct_windows([rows[i] for i in shared], [found[i] for i in shared], length)
+                yield pa.record_batch(list(map(pa.array, (once, ids, begins, begins + length))), names)
+                yield pa.record_batch([pa.array(others), *[pa.nulls(len(others), pa.int64())] * 3], names)
+
+        names = ["window", "doc_id", "begin", "end"]
         rows, size = [], 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 if size > SORT_BYTES and row[0] != rows[-1][0]:
-                    yield sorted_(rows)
+                    yield from sorted_(rows)
                     rows, size = [], 0
                 rows.append(row)
                 size += len(row[3])
         if rows:
-            yield sorted_(rows)
+            yield from sorted_(rows)
     return run
 
 
@@ -199,15 +236,20 @@ def repeated_spans(docs: DataFrame, texts: DataFrame, length: int = LENGTH) -> D
 
     ``texts`` are the same rows, partitioned by ``doc_id``.
     """
+    found = find_runs(docs, length)
+    common, shares = common_anchors(found)
+    # Equal runs get the same share.
+    found = found.withColumn("shared", F.col("anchor").isin(common)).withColumn("anchor", F.when(
+        F.col("shared"), F.xxhash64("anchor", F.pmod("content", F.lit(shares)))).otherwise(F.col("anchor")))
     # Known copies need no comparison: groups of their own keep common passages from piling up.
     group = F.when(F.col("copy") > 1, F.col("copy")).otherwise(0)
     order = Window.partitionBy("anchor", group).orderBy("content", "doc_id", "start")
     everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before, after = F.lag("content").over(order), F.lead("content").over(order)
-    marked = find_runs(docs, length).withColumns({
+    marked = found.withColumns({
         "new": F.coalesce(before != F.col("content"), F.lit(True)),
         "last": F.coalesce(after != F.col("content"), F.lit(True)),
-        "partly": F.first("content").over(everything) != F.last("content").over(everything),
+        "partly": F.col("shared") | (F.first("content").over(everything) != F.last("content").over(everything)),
     }).withColumn("whole", F.expr("copy > 0 OR NOT (new AND last)")).where("whole OR partly")
     spark = docs.sparkSession
     path = fresh_dir(spark, "repeated-runs")
@@ -216,12 +258,20 @@ def repeated_spans(docs: DataFrame, texts: DataFrame, length: int = LENGTH) -> D
     whole = marked.where("whole").select(
         "doc_id", F.col("start").alias("begin"), (F.col("start") + F.col("windows") + length - 1).alias("end"))
     # One run of each content is enough to compare the others with.
-    wanted = marked.where("new AND partly").select("anchor", "doc_id", "start", "windows")
+    wanted = marked.where("new AND partly").select("anchor", "doc_id", "start", "windows", "shared")
     partly = texts.join(wanted, "doc_id").select(
         "anchor", "doc_id", "start",
         F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, F.col("windows") + length - 1).alias("bytes"),
+        "shared",
     ).repartition("anchor").sortWithinPartitions("anchor")
-    return whole.unionByName(partly.mapInArrow(_sort_runs(length), "doc_id long, begin long, end long"))
+    compared = partly.mapInArrow(_sort_runs(length), "window long, doc_id long, begin long, end long")
+    if common:
+        # Windows that occur once in their own sort, but in another one, too. A sort names each only once.
+        span = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "begin", "end"))
+        compared = compared.groupBy("window", F.when(F.col("window").isNull(), F.col("doc_id"))).agg(
+            F.count(F.lit(1)).alias("sorts"), F.collect_list(span).alias("spans")
+        ).where("window IS NULL OR sorts > 1").select(F.inline("spans"))
+    return whole.unionByName(compared.select("doc_id", "begin", "end"))
 
 
 def cut(data: bytes, found: list[dict] | None) -> tuple[bytes, int]:

@@ -85,6 +85,21 @@ def test_repeats_match_brute_force(spark):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_runs_of_a_common_passage_are_shared_out(spark, monkeypatch):
+    # Made up: a passage in most documents, each time after other text; some share a part of that, too.
+    rnd = random.Random(8)
+    text = lambda n: "".join(rnd.choices("abcdefgh ", k=n))
+    passage, lead = text(260), text(150)
+    texts = [text(rnd.randrange(200)) + lead[rnd.randrange(150):] * (i % 3 == 0) + passage[:rnd.randrange(150, 260)] + text(90)
+             for i in range(150)] + [text(400) for _ in range(20)] + [passage, None]
+    want = repeated_bytes([(t or "").encode() for t in texts], repeats.LENGTH)
+    docs = frame(spark, texts)
+    monkeypatch.setattr(repeats, "SHARE_RUNS", 8)
+    common, shares = repeats.common_anchors(repeats.find_runs(docs.select("doc_id", "text")))
+    assert common and shares > 5
+    assert {r.doc_id: r.kept for r in repeats.remove_repeats(docs).collect()} == {i * 3: w for i, w in enumerate(want)}
+
+
 def test_rows_without_key_are_kept_whole(spark):
     rows = [(None, "z" * 500), (None, "z" * 500), (1, "y" * 500)]
     found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
