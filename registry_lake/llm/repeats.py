@@ -249,7 +249,7 @@ def repeated_spans(docs: DataFrame, texts: DataFrame, length: int = LENGTH) -> D
     marked = found.withColumns({
         "new": F.coalesce(before != F.col("content"), F.lit(True)),
         "last": F.coalesce(after != F.col("content"), F.lit(True)),
-        "partly": F.col("shared") | (F.first("content").over(everything) != F.last("content").over(everything)),
+        "partly": (F.col("shared") & (F.col("copy") < 2)) | (F.first("content").over(everything) != F.last("content").over(everything)),
     }).withColumn("whole", F.expr("copy > 0 OR NOT (new AND last)")).where("whole OR partly")
     spark = docs.sparkSession
     path = fresh_dir(spark, "repeated-runs")
