@@ -36,8 +36,8 @@ SLICE = 1 << 18
 # Suffixes sorted at once, in bytes of text.
 SORT_BYTES = 1 << 22
 SHALLOW = 16
-# Runs of one anchor that are sorted together; more are dealt out if the anchor is one of the most common.
-SHARE_RUNS = 1_000
+# Runs of one anchor that fit in one sort. More are dealt to several, which costs a hash for each window.
+SHARE_RUNS = SORT_BYTES // (2 * LENGTH)
 COMMON_ANCHORS, TRACKED_ANCHORS = 1_000, 10_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 # Stands for a null key, so that joins on the key need no filter and share one shuffle of the texts.
