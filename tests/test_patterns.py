@@ -69,6 +69,16 @@ def test_word_sets_equal_brute_force(spark, share):
     assert len(got) == len(want) and {(x.a, x.b) for x in got} == want
 
 
+def test_pairs_of_names_are_not_joined_or_shuffled_again(spark, capsys):
+    names = [(f"{i:03}", ["clinica", "sao", "lucas", f"x{i // 4}"]) for i in range(200)]
+    found = similar.similar_word_sets(spark.createDataFrame(names, "k string, w array<string>"), "k", "w")
+    assert {(x.a, x.b) for x in found.collect()} == {(f"{i:03}", f"{j:03}") for j in range(200) for i in range(j // 4 * 4, j)}
+    capsys.readouterr()
+    found.explain()
+    last_steps = capsys.readouterr().out.partition("Join")[0]
+    assert last_steps.count("Generate explode") == 2 and "Exchange" not in last_steps
+
+
 def broken_rules(rows, columns, tolerance):
     found, doubtful = {}, set()
     for a, b in permutations(columns, 2):
