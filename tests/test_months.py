@@ -39,6 +39,18 @@ def test_members_are_read_in_place(spark, tmp_path):
     assert archived_csv.read_archived_csv(spark, listed, "rlEstabServClass.csv").rdd.getNumPartitions() == 3
 
 
+def test_a_month_is_not_sorted_to_be_written(spark, tmp_path, monkeypatch):
+    option = "spark.sql.maxConcurrentOutputFileWriters"
+    open_files, replace = [], bronze.VersionedTable.replace
+    monkeypatch.setattr(bronze.VersionedTable, "replace", lambda table, df, by=None: (
+        open_files.append(int(spark.conf.get(option))), replace(table, df, by)))
+    months = spark.createDataFrame([zip_month(tmp_path, "202401", HEADER + "1;2;3\r\n")], "path string, period string")
+    got = bronze.load_archive_history(spark, "rl_estab_serv_class", months, str(tmp_path / "lake"))
+    assert [tuple(r) for r in got.collect()] == [("1", "2", "3", "202401")]
+    # Without open files for the months' folders, Spark sorts all rows of a task by month.
+    assert open_files[0] > 0 and int(spark.conf.get(option)) == 0
+
+
 @pytest.mark.parametrize("content", [HEADER + "1;2\r\n", HEADER + "1;2;3;4\r\n", "CO_UNIDADE;OTHER;NOTE\r\n1;2;3\r\n"])
 def test_a_malformed_member_fails_the_load(spark, tmp_path, content):
     months = [zip_month(tmp_path, "202401", HEADER + "1;2;3\r\n"), zip_month(tmp_path, "202402", content)]
