@@ -73,6 +73,48 @@ def as_of(facts: DataFrame, history: DataFrame, attributes: Sequence[str]) -> Da
                       "left").drop("_unit", "_to")
 
 
+def months_present(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Each of ``keys`` once, with the numbers of the ``months`` that it has rows in; and all months by number.
+
+    While counting, a month is one bit, so a key takes the same little room however many rows it has.
+    """
+    periods = [r[0] for r in rows.select(PERIOD).distinct().orderBy(PERIOD).collect()]
+    number = F.array_position(F.array(*map(F.lit, periods)).cast("array<string>"), F.col(PERIOD)) - 1
+    firsts = range(0, max(len(periods), 1), 64)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("_no") % 64).cast("int"))
+    seen = rows.select(*keys, number.alias("_no")).groupBy(*keys).agg(*(
+        F.bit_or(F.when(F.col("_no").between(first, first + 63), bit).otherwise(F.lit(0).cast("long"))).alias(f"_from_{first}")
+        for first in firsts))
+    months = F.concat(*(F.filter(F.array(*map(F.lit, range(first, max(min(first + 64, len(periods)), 1)))),
+                                 lambda no: F.getbit(f"_from_{first}", no - first) == 1) for first in firsts))
+    return seen.select(*keys, months.alias("months")), periods
+
+
+def runs_by_version(facts: DataFrame, history: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+    """Longest runs of consecutive periods in which ``keys`` have facts and the establishment's version is the same.
+
+    ``keys`` include the unit. Output: the keys, ``valid_from``, ``valid_to``, ``version_from`` and the
+    version's ``attributes``; these are NULL while the history has no version. Each key is joined as one
+    row, however many months it has.
+    """
+    present, periods = months_present(facts, keys)
+    listed = F.array(*map(F.lit, periods)).cast("array<string>")
+    numbers = F.array(*map(F.lit, range(len(periods)))).cast("array<int>")
+    within = F.filter(numbers, lambda no: F.get(listed, no).between(F.col("valid_from"), F.col("valid_to")))
+    valid = history.select(UNIT, F.struct(F.col("valid_from").alias("version_from"), *attributes).alias("version"), within.alias("valid"))
+    # The months in which a unit has no version are one more row, without a version.
+    gaps = valid.groupBy(UNIT).agg(F.flatten(F.collect_list("valid")).alias("valid")).select(
+        UNIT, F.lit(None).cast(valid.schema["version"].dataType).alias("version"), F.array_except(numbers, "valid").alias("valid"))
+    joined = present.join(valid.unionByName(gaps).where(F.size("valid") > 0), UNIT, "left").select(
+        *keys, "version", F.coalesce(F.array_intersect("months", "valid"), "months").alias("months"))
+    # A run begins with a month whose predecessor is missing and ends with one whose successor is.
+    runs = joined.select(*keys, "version", F.explode(F.arrays_zip(
+        F.array_except("months", F.transform("months", lambda no: no + 1)).alias("first"),
+        F.array_except("months", F.transform("months", lambda no: no - 1)).alias("last"))).alias("run"))
+    return runs.select(*keys, F.get(listed, F.col("run.first")).alias("valid_from"), F.get(listed, F.col("run.last")).alias("valid_to"),
+                       *(F.col(f"version.{c}").alias(c) for c in ("version_from", *attributes)))
+
+
 def merge_snapshot(current: DataFrame | None, snapshot: DataFrame, period: str,
                    attributes: Sequence[str]) -> DataFrame:
     """Upsert one snapshot (one row per unit) into the current table by unit code.

@@ -73,9 +73,8 @@ def service_offer_history(spark: SparkSession, tables_dir: str, lake_dir: str |
     the same; the last three columns are NULL while the establishment isn't registered.
     """
     known = establishment_history(spark, tables_dir, lake_dir)
-    offers = Tables(spark, tables_dir).rl_estab_serv_class.select(UNIT, SERVICE, PERIOD).distinct()
-    version = ["version_from", "CO_TIPO_UNIDADE", "CO_MUNICIPIO_GESTOR"]
-    return history.versions(history.as_of(offers, known, version[1:]), version, [UNIT, SERVICE]).drop("is_current")
+    return history.runs_by_version(Tables(spark, tables_dir).rl_estab_serv_class, known, [UNIT, SERVICE],
+                                   ["CO_TIPO_UNIDADE", "CO_MUNICIPIO_GESTOR"])
 
 
 SERVICE_OFFER_HISTORY_SQL = f"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same_rows, duck, rows_of
 
+from registry_lake.operators import history
 from registry_lake.plans import analytics
 
 CASES = [
@@ -274,3 +275,22 @@ def test_a_stored_history_is_extended(spark, odd, tmp_path):
     assert_same_rows(got, odd, analytics.ESTABLISHMENT_HISTORY_SQL)
     # One version for the first run and one for each later month.
     assert len(list((tmp_path / "lake" / "establishment_history").glob("v*"))) == 4
+
+
+def test_offers_are_followed_over_many_months_without_sorting_them(spark, sf001, capsys):
+    analytics.service_offer_history(spark, sf001).explain()
+    assert "Window" not in capsys.readouterr().out
+    # Made up: 70 months; the unit is registered from month 10 on and changes its type in month 66.
+    month = lambda i: f"{2018 + i // 12}{i % 12 + 1:02}"
+    offered = [("u", "100", month(i)) for i in range(70) if i not in (20, 21)] * 2 + [
+        *(("v", "100", month(i)) for i in (20, 21, 69)), ("u", "200", month(0))]
+    known = [("u", month(10), month(65), "A"), ("u", month(66), month(69), "B")]
+    got = history.runs_by_version(
+        spark.createDataFrame(offered, "CO_UNIDADE string, CO_SERVICO string, period string"),
+        spark.createDataFrame(known, "CO_UNIDADE string, valid_from string, valid_to string, kind string"),
+        ["CO_UNIDADE", "CO_SERVICO"], ["kind"])
+    assert sorted(map(tuple, got.collect())) == [
+        ("u", "100", month(0), month(9), None, None), ("u", "100", month(10), month(19), month(10), "A"),
+        ("u", "100", month(22), month(65), month(10), "A"), ("u", "100", month(66), month(69), month(66), "B"),
+        ("u", "200", month(0), month(0), None, None), ("v", "100", month(20), month(21), None, None),
+        ("v", "100", month(69), month(69), None, None)]
