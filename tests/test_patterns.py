@@ -115,3 +115,15 @@ def test_a_planted_rule_and_its_exceptions(spark):
     rules, doubtful = dependencies.column_dependencies(df, "CO_UNIDADE", df.columns)
     assert {(r.determinant, r.dependent): r.n_violating for r in rules.collect()} == {("a", "b"): 1, ("a", "c"): 0, ("b", "c"): 0}
     assert {r.value for r in doubtful.collect()} == {"3"} and doubtful.count() == 100
+
+
+def test_columns_that_share_few_values_are_not_paired_in_full(spark, monkeypatch):
+    paired, pair = [], dependencies._paired
+    monkeypatch.setattr(dependencies, "_paired", lambda cells, pairs, part=None: paired.append((part, set(pairs))) or pair(cells, pairs, part))
+    # Made up: a fifth of the names comes twice, with different towns.
+    rows = [(str(i), f"name {i % 1800}", str(i * 7919 % 101), str(i * 7919 % 101 % 5)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "CO_UNIDADE string, name string, town string, state string")
+    rules, _ = dependencies.column_dependencies(df, "CO_UNIDADE", df.columns)
+    assert {(r.determinant, r.dependent) for r in rules.collect()} == {("town", "state")}
+    in_full = next(pairs for part, pairs in paired if part is None)
+    assert ("town", "state") in in_full and not {a for a, _ in in_full} & {"CO_UNIDADE", "name"}
