@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import sys
+from collections import Counter
 
 import pytest
 from hash_resolver import HashResolver
@@ -70,7 +71,8 @@ def test_geocode_never_repeats_a_cached_key(spark, sf001, tmp_path):
     assert len(first_calls) == len(set(first_calls))
     second = silver.municipality_geocode(spark, sf001, lake_dir=lake,
                                          resolver=CountingResolver(str(calls)))
-    second_calls = _calls(str(calls))[len(first_calls):]
+    # The workers' files are listed in no fixed order.
+    second_calls = (Counter(_calls(str(calls))) - Counter(first_calls)).elements()
     # Only the keys that timed out the first time are asked again.
     timeouts = [k for k, r in zip(first_calls, HashResolver()(first_calls))
                 if r[0] == geo.TIMEOUT]
